@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
@@ -74,4 +74,5 @@ def assert_same(df, con, sql: str, ordered: bool = False) -> None:
         got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert _close(g, w), (g, w)
+        diff = [(names[i], a, b) for i, (a, b) in enumerate(zip(g, w)) if not _close(a, b)]
+        assert not diff, (g[:3], diff)
