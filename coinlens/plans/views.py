@@ -28,6 +28,8 @@ SUMMARY_COLUMNS = [
     "atl_change_percentage", "atl_date", "last_updated",
 ]
 
+VIEW_REGISTRY = "coinlens_views"
+
 # View descriptions, in publication order.
 VIEW_DESCRIPTIONS = {
     "crypto_market_summary":
@@ -447,23 +449,22 @@ def view_frames(market: DataFrame, trending: DataFrame,
 
 
 def publish(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    """Replace each view of the same name and attach its description.
+    """Replace each view of the same name and record its description.
 
-    Each plan is first bound to a private name, then the public view is (re)created with
-    ``CREATE OR REPLACE TEMPORARY VIEW ... COMMENT`` over it, so repeating is safe.
-    Returns view_name, description and column_count read back from the catalog.
+    Views are session views over the plans, replaced on every call, so repeating is
+    safe. Spark keeps no comment on session views, so descriptions are published beside
+    them in the ``coinlens_views`` registry view (view_name, description,
+    column_count), which is also returned.
     """
     rows = []
     for name, df in frames.items():
-        source = f"_coinlens_{name}_plan"
-        df.createOrReplaceTempView(source)
-        comment = VIEW_DESCRIPTIONS[name].replace("'", "''")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} COMMENT '{comment}' "
-                  f"AS SELECT * FROM {source}")
-        described = spark.catalog.getTable(name).description
-        rows.append((name, described, len(spark.table(name).columns)))
-    return spark.createDataFrame(rows, "view_name string, description string, "
-                                       "column_count bigint")
+        session = df.sparkSession
+        df.createOrReplaceTempView(name)
+        rows.append((name, VIEW_DESCRIPTIONS[name], len(session.table(name).columns)))
+    registry = spark.createDataFrame(rows, "view_name string, description string, "
+                                           "column_count bigint")
+    registry.createOrReplaceTempView(VIEW_REGISTRY)
+    return registry
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
