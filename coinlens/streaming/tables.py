@@ -19,7 +19,7 @@ from coinlens.sources.tables import read_table
 from coinlens.streaming.source import run_to_end, table_stream
 
 ORDER = "_order"
-_BATCH_ORDER_TYPE = ("struct<extracted_at:timestamp,load_id:bigint,page:bigint,"
+BATCH_ORDER_TYPE = ("struct<extracted_at:timestamp,load_id:bigint,page:bigint,"
                      "position:bigint>")
 
 
@@ -56,7 +56,7 @@ def stream_market_merge_into(spark: SparkSession, stored: DataFrame, source: Dat
     table_dir = f"{work}/market_data"
     if read_version(spark, table_dir) is None:
         start = stored.select(*STORED_COLUMNS).withColumn(
-            ORDER, F.lit(None).cast(_BATCH_ORDER_TYPE))
+            ORDER, F.lit(None).cast(BATCH_ORDER_TYPE))
         write_version(start, table_dir, version=0)
     writer = source.writeStream.foreachBatch(market_merge_batch(table_dir))
     return run_to_end(writer, f"{work}/checkpoints/market_data", available_now)
