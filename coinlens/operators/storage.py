@@ -70,8 +70,12 @@ def read_version(spark: SparkSession, table_dir: str, schema=None,
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned, replacing only the partitions it holds rows for."""
-    (df.write.mode("overwrite")
+    """Write ``df`` partitioned, replacing only the partitions it holds rows for.
+
+    Rows are first clustered by the partition columns, so each partition is written by
+    one task as one file instead of one small file per task.
+    """
+    (df.repartition(*partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))

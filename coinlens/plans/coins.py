@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coinlens.functions.time import hour_start
 from coinlens.operators.asof import asof_join
+from coinlens.operators.dedupe import distinct_projection
 from coinlens.operators.merge import merge_batches
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import BATCH_ORDER
@@ -31,7 +32,8 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sightings
 
 def coin_first_last_seen_view(batches: DataFrame) -> DataFrame:
-    rows = batches.where(F.col("id").isNotNull()).dropDuplicates()
+    rows = distinct_projection(batches.where(F.col("id").isNotNull()),
+                               ["id", "extracted_at", "load_id"])
     return rows.groupBy("id").agg(
         F.min("extracted_at").alias("first_seen"),
         F.max("extracted_at").alias("last_seen"),
@@ -53,9 +55,10 @@ FROM (SELECT DISTINCT * FROM market_batches WHERE id IS NOT NULL) GROUP BY id
 # ---------------------------------------------------------------- hourly OHLC
 
 def priced_rows(batches: DataFrame) -> DataFrame:
-    """Distinct staged rows with an id and a price."""
-    return batches.where(F.col("id").isNotNull() & F.col("current_price").isNotNull()) \
-        .dropDuplicates()
+    """Distinct staged rows with an id and a price, reduced to what OHLC needs."""
+    return distinct_projection(
+        batches.where(F.col("id").isNotNull() & F.col("current_price").isNotNull()),
+        ["id", *BATCH_ORDER, "current_price"])
 
 
 def ohlc(rows: DataFrame) -> DataFrame:
@@ -96,8 +99,9 @@ FROM r GROUP BY ALL
 
 def coin_volatility_view(batches: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of log returns between consecutive prices."""
-    rows = batches.where(F.col("id").isNotNull() & (F.col("current_price") > 0)) \
-        .dropDuplicates().select("id", *[c for c in BATCH_ORDER], "current_price")
+    rows = distinct_projection(
+        batches.where(F.col("id").isNotNull() & (F.col("current_price") > 0)),
+        ["id", *BATCH_ORDER, "current_price"])
     seq = with_previous(rows, ["id"], BATCH_ORDER, ["current_price"],
                         hour_start("extracted_at"))
     ret = F.log(F.col("current_price") / F.col("prev_current_price"))
@@ -175,7 +179,8 @@ FROM ids LEFT JOIN s ON ids.id = s.id
 def delisted_coins_view(batches: DataFrame, gap_hours: int = 2) -> DataFrame:
     """Coins of full-list polls whose last sighting is over ``gap_hours`` before the
     newest full-list row."""
-    rows = batches.where((F.col("page") >= 1) & F.col("id").isNotNull()).dropDuplicates()
+    rows = distinct_projection(batches.where((F.col("page") >= 1) & F.col("id").isNotNull()),
+                               ["id", *BATCH_ORDER, "market_cap_rank"])
     per_id = rows.groupBy("id").agg(
         F.max("extracted_at").alias("last_seen"),
         F.countDistinct("load_id").cast("bigint").alias("runs_seen"),

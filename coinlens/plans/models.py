@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import run_snapshot
 from coinlens.plans.views import priced
+from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
 
 CHANGES = [
@@ -88,13 +89,18 @@ def direction_examples(batches: DataFrame) -> DataFrame:
         .alias("up"))
 
 
-def direction_model_view(batches: DataFrame) -> DataFrame:
+def direction_model_view(batches: DataFrame, workspace: str | None = None) -> DataFrame:
     """Probability that each coin of the newest full-list run trades higher next run.
 
     Trains on every earlier run's labelled rows (time-ordered split: the scored run is
     never seen in training) and adds the accuracy on the newest labelled run held out.
+    The examples feed several fits and selections, so they are written once to
+    ``workspace`` (a shared folder) and read back, which also cuts their lineage.
     """
     ex = direction_examples(batches)
+    if workspace is not None:
+        ex.write.mode("overwrite").parquet(f"{workspace}/examples")
+        ex = batches.sparkSession.read.parquet(f"{workspace}/examples")
     full_runs = ex.where(F.col("page") >= 1).groupBy("load_id").agg(
         F.max("extracted_at").alias("_t"))
     newest = full_runs.orderBy(F.col("_t").desc(), F.col("load_id").desc()).limit(1)
@@ -119,4 +125,5 @@ def direction_model_view(batches: DataFrame) -> DataFrame:
 
 
 def direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return direction_model_view(read_table(spark, data_dir, "market_batches"))
+    return direction_model_view(read_table(spark, data_dir, "market_batches"),
+                                new_workspace(spark, "direction_model"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.functions.time import parse_iso8601
-from coinlens.operators.dedupe import repeat_counts, with_copies
+from coinlens.operators.dedupe import distinct_projection, repeat_counts, with_copies
 from coinlens.plans.views import priced, stored_tables, view_frames
 from coinlens.sources.tables import TABLES, read_table
 
@@ -134,7 +134,7 @@ def view_health(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- staged-row checks
 
 def page_coverage_view(batches: DataFrame) -> DataFrame:
-    rows = batches.dropDuplicates()
+    rows = distinct_projection(batches, ["load_id", "page", "id"])
     full = F.col("page") >= 1
     out = rows.groupBy("load_id").agg(
         F.countDistinct(F.when(full, F.col("page"))).cast("bigint").alias("pages"),
@@ -189,9 +189,9 @@ DEDUPE_MARKET_BATCHES_SQL = "SELECT *, count(*)::BIGINT AS copies FROM market_ba
 
 
 def parse_last_updated_view(batches: DataFrame) -> DataFrame:
-    return batches.dropDuplicates().select(
-        "load_id", "page", "position", "id", "extracted_at", "last_updated",
-        parse_iso8601("last_updated").alias("last_updated_dt"))
+    rows = distinct_projection(batches, ["load_id", "page", "position", "id",
+                                         "extracted_at", "last_updated"])
+    return rows.withColumn("last_updated_dt", parse_iso8601("last_updated"))
 
 
 def parse_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
