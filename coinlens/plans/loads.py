@@ -135,6 +135,14 @@ def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
                        for c in HISTORY_COLUMNS])
 
 
+WRITE_MARKET_HISTORY_SQL = f"""
+SELECT *, CASE WHEN regexp_matches(last_updated, '{ISO8601_PATTERN}')
+               THEN CAST(last_updated AS TIMESTAMPTZ) END AS last_updated_dt,
+  CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS snapshot_date
+FROM (SELECT DISTINCT * FROM market_batches)
+"""
+
+
 def write_market_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{new_workspace(spark, 'write_market_history')}/market_history"
     write_history(history_rows(read_table(spark, data_dir, "market_batches")), table)

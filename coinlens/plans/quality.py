@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlens.functions.time import parse_iso8601
+from coinlens.functions.time import ISO8601_PATTERN, parse_iso8601
 from coinlens.operators.dedupe import distinct_projection, repeat_counts, with_copies
 from coinlens.plans.views import priced, stored_tables, view_frames
 from coinlens.sources.tables import TABLES, read_table
@@ -200,6 +200,14 @@ def parse_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate sketches
 
+PARSE_LAST_UPDATED_SQL = f"""
+SELECT load_id, page, position, id, extracted_at, last_updated,
+  CASE WHEN regexp_matches(last_updated, '{ISO8601_PATTERN}')
+       THEN CAST(last_updated AS TIMESTAMPTZ) END AS last_updated_dt
+FROM (SELECT DISTINCT * FROM market_batches)
+"""
+
+
 def approx_distinct_coins_view(batches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct ids per UTC hour from a HyperLogLog++ sketch per hour (rsd 1 %)."""
     return (batches.where(F.col("id").isNotNull())
