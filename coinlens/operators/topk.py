@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinlens.functions.labels import CATEGORIES
+from coinlens.session import shared_root
 
 CHANGE_24H = "price_change_percentage_24h"
 CHANGE_7D = "price_change_percentage_7d_in_currency"
@@ -70,3 +71,27 @@ def top_performers_by_group(candidates: DataFrame, group: str, top_n: int = 10)
     return (ranked.withColumn("performance_category", category)
             .withColumn("category_rank", position.cast("bigint"))
             .drop(*names))
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number all rows 1..n by ``order`` without funnelling them into one task.
+
+    A range-partitioned sort spreads the rows; each row's position inside its sorted
+    partition comes from ``monotonically_increasing_id`` (partition index in the high
+    bits, position in the low 33 bits), and each partition's offset from a prefix sum
+    over the per-partition counts, one row per partition. The sorted rows are
+    checkpointed to the shared checkpoint folder first, so both uses see the very same
+    partitions.
+    """
+    shared_root(df.sparkSession)
+    sorted_rows = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (sorted_rows.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + local + 1).cast("bigint"))
+            .drop("_pid", "_mid", "_off"))

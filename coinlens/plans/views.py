@@ -7,14 +7,15 @@ directly; counts and narrower reads let Catalyst drop the sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.functions import (
     market_tier, pct_from_ath, price_movement, round2, trend_signal, utc_wall_time,
     volume_to_mcap_ratio,
 )
-from coinlens.operators.topk import top_performers
+from coinlens.operators.quantiles import exact_percentile_by
+from coinlens.operators.topk import global_row_number, top_performers
 from coinlens.sources.tables import read_table
 
 MAX_RANK = 250  # the feed's first page: coins ranked 1..250 by market cap
@@ -189,18 +190,18 @@ ORDER BY CASE WHEN g24 <= 10 THEN g24 WHEN l24 <= 10 THEN l24 WHEN g7 <= 10 THEN
 
 
 def _full_numbering(market: DataFrame, gainers: bool, max_rank: int) -> DataFrame:
-    # One global numbering over the first-page candidates; the rank filter bounds the
-    # single sorted partition this needs to a few hundred rows per distinct rank.
+    """Both numberings over the first-page candidates, each a distributed sort."""
     cands = performer_candidates(market, max_rank).select(
         "id", "price_change_percentage_24h", "price_change_percentage_7d_in_currency")
     kind = "gainer" if gainers else "loser"
-    out = cands
+    numbered = []
     for horizon, c in (("24h", "price_change_percentage_24h"),
                        ("7d", "price_change_percentage_7d_in_currency")):
         key = F.col(c).desc_nulls_first() if gainers else F.col(c).asc_nulls_last()
-        out = out.withColumn(f"rank_{kind}_{horizon}", F.row_number().over(
-            Window.orderBy(key, F.col("id").asc())).cast("bigint"))
-    return out.select("id", f"rank_{kind}_24h", f"rank_{kind}_7d")
+        numbered.append(global_row_number(cands.select("id", c), [key, F.col("id").asc()],
+                                          f"rank_{kind}_{horizon}").drop(c))
+    return numbered[0].join(numbered[1], "id").select(
+        "id", f"rank_{kind}_24h", f"rank_{kind}_7d")
 
 
 def rank_gainers_view(market: DataFrame, max_rank: int = MAX_RANK) -> DataFrame:
@@ -284,8 +285,10 @@ LIMIT 1
 def market_stats(market: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Totals, mean, exact median and breadth of priced coins (per group, if given).
 
-    All partial aggregates; the exact median merges the distinct change values of a
-    group in one task, which one row per coin keeps bounded.
+    Counts, sums and the mean are partial aggregates. The exact median comes from
+    ``exact_percentile_by``, which sorts only a narrow window of values per group, so no
+    task gathers a whole group. Without groups the result is always one row, with zero
+    counts and NULL measures when no coin is priced.
     """
     chg = F.col("price_change_percentage_24h")
     aggs = [
@@ -293,17 +296,29 @@ def market_stats(market: DataFrame, group: list[str] | None = None) -> DataFrame
         F.sum("market_cap").alias("total_market_cap"),
         F.sum("total_volume").alias("total_volume_24h"),
         round2(F.avg(chg)).alias("avg_price_change_24h"),
-        round2(F.percentile(chg, 0.5)).alias("median_price_change_24h"),
         F.count_if(chg > 0).cast("bigint").alias("coins_up"),
         F.count_if(chg < 0).cast("bigint").alias("coins_down"),
         F.max("extracted_at").alias("_max_extracted_at"),
     ]
     p = priced(market)
-    stats = p.groupBy(*group).agg(*aggs) if group else p.agg(*aggs)
-    return stats.withColumn(
-        "pct_coins_up",
+    if group:
+        keys = list(group)
+        stats = p.groupBy(*keys).agg(*aggs)
+    else:
+        keys = ["_all"]
+        p = p.withColumn("_all", F.lit(1))
+        stats = p.agg(*aggs).withColumn("_all", F.lit(1))
+    median = exact_percentile_by(p, "price_change_percentage_24h", keys, 0.5,
+                                 name="_median")
+    stats = stats.join(median, keys, "left")
+    out = stats.select(
+        *keys, "total_coins", "total_market_cap", "total_volume_24h",
+        "avg_price_change_24h", round2("_median").alias("median_price_change_24h"),
+        "coins_up", "coins_down", "_max_extracted_at",
         round2(F.try_divide(F.col("coins_up").cast("double"),
-                            F.nullif(F.col("total_coins"), F.lit(0)).cast("double")) * 100))
+                            F.nullif(F.col("total_coins"), F.lit(0)).cast("double")) * 100)
+        .alias("pct_coins_up"))
+    return out if group else out.drop("_all")
 
 
 def market_overview(market: DataFrame, global_stats: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coinlens.operators.asof import asof_join
+from coinlens.operators.quantiles import exact_percentile, exact_percentile_by
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import last_by
-from coinlens.operators.topk import top_performers, top_performers_by_group
+from coinlens.operators.topk import global_row_number, top_performers, top_performers_by_group
 
 BASE = dt.datetime(2024, 3, 4, 0, 0, 0)
 
@@ -72,3 +73,25 @@ def test_top_k_branches_equal_window_form(spark):
     windowed = top_performers_by_group(df.withColumn("g", F.lit(1)), "g").select(
         "id", "performance_category", "category_rank")
     assert _rows(branches) == _rows(windowed)
+
+
+def test_exact_percentile_equals_spark_percentile(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.randrange(4), rnd.choice([None, round(rnd.gauss(0, 3), rnd.choice([0, 1, 4]))]))
+            for _ in range(6000)] + [(7, 1.0), (7, 2.0), (7, 4.0), (7, 10.0), (8, None)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    for q, acc in ((0.5, 100_000), (0.25, 50), (0.95, 100)):
+        got = {r["g"]: r["percentile"] for r in exact_percentile_by(df, "v", ["g"], q, acc).collect()}
+        want = {r["g"]: r["p"] for r in df.groupBy("g").agg(F.percentile("v", q).alias("p"))
+                .where("p IS NOT NULL").collect()}
+        assert set(got) == set(want)
+        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    assert exact_percentile(df.where("g = 7"), "v").first()["percentile"] == 3.0
+
+
+def test_global_row_number_equals_window(spark):
+    ev = _events(spark, 4000, 12).repartition(7)
+    order = [F.col("v").desc_nulls_first(), F.col("seq").asc()]
+    got = global_row_number(ev, order, "n").select("seq", "n")
+    want = ev.select("seq", F.row_number().over(Window.orderBy(*order)).alias("n"))
+    assert _rows(got) == _rows(want)
