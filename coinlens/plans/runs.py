@@ -318,3 +318,83 @@ SELECT id, count(*)::BIGINT AS appearances,
   arg_max(sig, (extracted_at, load_id)) AS last_signal
 FROM l GROUP BY id
 """
+
+
+# ---------------------------------------------------------------- concentration and spikes
+
+def market_dominance_per_run_view(batches: DataFrame) -> DataFrame:
+    """Per run, the share of the snapshot's market cap held by its 1, 10 and 100 largest
+    coins (percent; NULL when the run has no cap).
+
+    The top-100 selection is a row_number filter per run, which Spark turns into a
+    per-partition group limit before the shuffle.
+    """
+    snap = run_snapshot(batches)
+    totals = snap.groupBy("load_id").agg(
+        F.min("extracted_at").alias("run_time"),
+        F.sum("market_cap").alias("total_market_cap"))
+    w = Window.partitionBy("load_id").orderBy(F.col("market_cap").desc_nulls_last(),
+                                              F.col("id").asc())
+    top = (snap.select("load_id", "id", "market_cap")
+           .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= 100)
+           .groupBy("load_id").agg(*[
+               F.sum(F.when(F.col("_n") <= k, F.col("market_cap"))).alias(f"_top{k}")
+               for k in (1, 10, 100)]))
+    out = totals.join(top, "load_id", "left")
+    share = {k: F.try_divide(F.col(f"_top{k}"), F.nullif(F.col("total_market_cap"),
+                                                         F.lit(0.0))) * 100
+             for k in (1, 10, 100)}
+    return out.select("load_id", "run_time", "total_market_cap",
+                      share[1].alias("top1_share_pct"), share[10].alias("top10_share_pct"),
+                      share[100].alias("top100_share_pct"))
+
+
+def market_dominance_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_dominance_per_run_view(read_table(spark, data_dir, "market_batches"))
+
+
+MARKET_DOMINANCE_PER_RUN_SQL = SNAPSHOT_SQL + """,
+t AS (SELECT load_id, min(extracted_at) AS run_time, sum(market_cap) AS total_market_cap
+      FROM snap GROUP BY load_id),
+r AS (SELECT load_id, market_cap, row_number() OVER (PARTITION BY load_id
+        ORDER BY market_cap DESC NULLS LAST, id) AS n FROM snap),
+k AS (SELECT load_id, sum(market_cap) FILTER (WHERE n <= 1) AS t1,
+        sum(market_cap) FILTER (WHERE n <= 10) AS t10,
+        sum(market_cap) FILTER (WHERE n <= 100) AS t100 FROM r GROUP BY load_id)
+SELECT t.load_id, run_time, total_market_cap,
+  t1 / NULLIF(total_market_cap, 0) * 100 AS top1_share_pct,
+  t10 / NULLIF(total_market_cap, 0) * 100 AS top10_share_pct,
+  t100 / NULLIF(total_market_cap, 0) * 100 AS top100_share_pct
+FROM t LEFT JOIN k ON t.load_id = k.load_id
+"""
+
+SPIKE_FACTOR = 3.0
+
+
+def volume_spikes_view(batches: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Per coin and run, 24h volume against the coin's previous snapshot appearance;
+    rows whose volume grew at least ``factor`` times are spikes."""
+    snap = run_snapshot(batches).where(F.col("total_volume").isNotNull()).select(
+        "id", "load_id", "extracted_at", "total_volume")
+    seq = with_previous(snap, ["id"], ["extracted_at", "load_id"],
+                        ["load_id", "total_volume"], _hour("extracted_at"))
+    ratio = F.try_divide(F.col("total_volume"),
+                         F.nullif(F.col("prev_total_volume"), F.lit(0.0)))
+    return (seq.where(F.col("prev_load_id").isNotNull())
+            .select("id", "load_id", "prev_load_id", "total_volume",
+                    F.col("prev_total_volume"), ratio.alias("volume_ratio"))
+            .where(F.col("volume_ratio") >= factor))
+
+
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume_spikes_view(read_table(spark, data_dir, "market_batches"))
+
+
+VOLUME_SPIKES_SQL = SNAPSHOT_SQL + """
+SELECT * FROM (SELECT id, load_id, lag(load_id) OVER w AS prev_load_id, total_volume,
+    lag(total_volume) OVER w AS prev_total_volume,
+    total_volume / NULLIF(lag(total_volume) OVER w, 0) AS volume_ratio
+  FROM snap WHERE total_volume IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY extracted_at, load_id))
+WHERE prev_load_id IS NOT NULL AND volume_ratio >= 3.0
+"""
