@@ -10,7 +10,7 @@ over all rows of one coin.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens.functions.time import hour_start
@@ -367,3 +367,50 @@ SELECT market_cap_rank, count(*)::BIGINT AS coin_count, list_sort(list(id)) AS i
   min(extracted_at) AS oldest_extracted_at
 FROM market_current WHERE market_cap_rank IS NOT NULL GROUP BY market_cap_rank HAVING count(*) >= 2
 """
+
+
+# ---------------------------------------------------------------- drawdown
+
+def coin_drawdown_view(batches: DataFrame) -> DataFrame:
+    """Per coin, the largest fall (percent) from its running peak price.
+
+    With peak_t the greatest price up to row t, the drawdown at t is
+    1 - price_t / peak_t. Splitting each coin's rows into hours, peak_t is the larger of
+    the peak before the hour (P) and the running peak inside it (R_t), so the worst
+    drawdown of an hour is max(max_t 1 - price_t / R_t, 1 - min price / P). R_t needs a
+    window over one hour of one coin; P a window over one summary row per hour.
+    """
+    rows = distinct_projection(
+        batches.where(F.col("id").isNotNull() & (F.col("current_price") > 0)),
+        ["id", *BATCH_ORDER, "current_price"]).withColumn("_h", hour_start("extracted_at"))
+    inner = (Window.partitionBy("id", "_h").orderBy(*BATCH_ORDER)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = rows.withColumn(
+        "_dd", 1 - F.col("current_price") / F.max("current_price").over(inner))
+    hours = local.groupBy("id", "_h").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("current_price").alias("_max"),
+        F.min("current_price").alias("_min"), F.max("_dd").alias("_dd"))
+    before = (Window.partitionBy("id").orderBy("_h")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.withColumn("_peak_before", F.max("_max").over(before))
+    worst = F.greatest(F.col("_dd"), F.coalesce(1 - F.col("_min") / F.col("_peak_before"),
+                                                 F.lit(0.0)))
+    return hours.groupBy("id").agg(
+        F.sum("_n").cast("bigint").alias("observations"),
+        F.max("_max").alias("max_price"),
+        (F.max(worst) * 100).alias("max_drawdown_pct"))
+
+
+def coin_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coin_drawdown_view(_batches(spark, data_dir))
+
+
+COIN_DRAWDOWN_SQL = """
+WITH r AS (SELECT DISTINCT * FROM market_batches WHERE id IS NOT NULL AND current_price > 0),
+p AS (SELECT id, current_price, max(current_price) OVER (PARTITION BY id
+        ORDER BY extracted_at, load_id, page, position
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM r)
+SELECT id, count(*)::BIGINT AS observations, max(current_price) AS max_price,
+  max(1 - current_price / peak) * 100 AS max_drawdown_pct
+FROM p GROUP BY id
+"""
