@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import run_snapshot
+from coinlens.plans.runs import snapshot_of
 from coinlens.plans.views import priced
 from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
@@ -67,10 +68,10 @@ FEATURES = [
 ]
 
 
-def direction_examples(batches: DataFrame) -> DataFrame:
+def direction_examples(batches: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
     """Priced snapshot rows with features and, where the coin appears again, the label
     ``up`` (its next price is higher)."""
-    snap = priced(run_snapshot(batches)).where(F.col("current_price") > 0).select(
+    snap = priced(run_snapshot(batches) if snapshot is None else snapshot).where(F.col("current_price") > 0).select(
         "id", "load_id", "extracted_at", "page", "current_price", "market_cap",
         "total_volume", "market_cap_rank", *CHANGES)
     # Next appearance = previous row in reversed time; buckets then run backwards too.
@@ -89,7 +90,8 @@ def direction_examples(batches: DataFrame) -> DataFrame:
         .alias("up"))
 
 
-def direction_model_view(batches: DataFrame, workspace: str | None = None) -> DataFrame:
+def direction_model_view(batches: DataFrame, workspace: str | None = None,
+                         snapshot: DataFrame | None = None) -> DataFrame:
     """Probability that each coin of the newest full-list run trades higher next run.
 
     Trains on every earlier run's labelled rows (time-ordered split: the scored run is
@@ -97,7 +99,7 @@ def direction_model_view(batches: DataFrame, workspace: str | None = None) -> Da
     The examples feed several fits and selections, so they are written once to
     ``workspace`` (a shared folder) and read back, which also cuts their lineage.
     """
-    ex = direction_examples(batches)
+    ex = direction_examples(batches, snapshot)
     if workspace is not None:
         ex.write.mode("overwrite").parquet(f"{workspace}/examples")
         ex = batches.sparkSession.read.parquet(f"{workspace}/examples")
@@ -126,4 +128,5 @@ def direction_model_view(batches: DataFrame, workspace: str | None = None) -> Da
 
 def direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return direction_model_view(read_table(spark, data_dir, "market_batches"),
-                                new_workspace(spark, "direction_model"))
+                                new_workspace(spark, "direction_model"),
+                                snapshot_of(spark, data_dir))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from coinlens.functions import market_tier, price_movement, round2, trend_signal
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import run_snapshot
+from coinlens.operators.storage import input_signature, materialize
 from coinlens.operators.topk import top_performers_by_group
 from coinlens.plans.views import MAX_RANK, market_stats, priced
 from coinlens.schemas import BATCH_COLUMNS
-from coinlens.sources.tables import read_table
+from coinlens.session import shared_root
+from coinlens.sources.tables import read_table, table_path
 
 QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
 
@@ -40,15 +42,29 @@ def _r2(x: str) -> str:
     return _R2.format(x=x)
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_snapshot(read_table(spark, data_dir, "market_batches"))
+def _snap(batches: DataFrame, snapshot: DataFrame | None) -> DataFrame:
+    return run_snapshot(batches) if snapshot is None else snapshot
+
+
+def snapshot_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run snapshot of a data folder's staged rows, computed once per input.
+
+    Choosing each run's last row per coin shuffles whole rows, so the result is written
+    below the shared folder, keyed by a digest of the input files, and every per-run
+    query reads it back with only the columns it needs.
+    """
+    key = input_signature(spark, table_path(data_dir, "market_batches"))
+    target = f"{shared_root(spark)}/coinlens/run_snapshots/{key}"
+    return materialize(run_snapshot(read_table(spark, data_dir, "market_batches")), target)
 
 
 # ---------------------------------------------------------------- overview per run
 
-def overview_per_run_view(batches: DataFrame, global_batches: DataFrame) -> DataFrame:
+def overview_per_run_view(batches: DataFrame, global_batches: DataFrame,
+                          snapshot: DataFrame | None = None) -> DataFrame:
+    snap = _snap(batches, snapshot)
     runs = batches.groupBy("load_id").agg(F.min("extracted_at").alias("run_time"))
-    stats = market_stats(run_snapshot(batches), ["load_id"]).drop("_max_extracted_at")
+    stats = market_stats(snap, ["load_id"]).drop("_max_extracted_at")
     glob = global_batches.dropDuplicates().select(
         "load_id", F.col("total_market_cap_usd").alias("global_market_cap"),
         round2("btc_dominance").alias("btc_dominance_pct"))
@@ -65,7 +81,8 @@ def overview_per_run_view(batches: DataFrame, global_batches: DataFrame) -> Data
 
 def overview_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview_per_run_view(read_table(spark, data_dir, "market_batches"),
-                                 read_table(spark, data_dir, "global_batches"))
+                                 read_table(spark, data_dir, "global_batches"),
+                                 snapshot=snapshot_of(spark, data_dir))
 
 
 OVERVIEW_PER_RUN_SQL = SNAPSHOT_SQL + f""",
@@ -89,15 +106,17 @@ FROM runs LEFT JOIN s ON runs.load_id = s.load_id LEFT JOIN g ON runs.load_id =
 
 # ---------------------------------------------------------------- tier and movement counts
 
-def tier_counts_per_run_view(batches: DataFrame) -> DataFrame:
-    snap = priced(run_snapshot(batches))
+def tier_counts_per_run_view(batches: DataFrame,
+                             snapshot: DataFrame | None = None) -> DataFrame:
+    snap = priced(_snap(batches, snapshot))
     return (snap.groupBy("load_id", market_tier().alias("market_tier"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("coins"),
                  F.sum("market_cap").alias("total_market_cap")))
 
 
 def tier_counts_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tier_counts_per_run_view(read_table(spark, data_dir, "market_batches"))
+    return tier_counts_per_run_view(read_table(spark, data_dir, "market_batches"),
+                                    snapshot=snapshot_of(spark, data_dir))
 
 
 TIER_COUNTS_PER_RUN_SQL = SNAPSHOT_SQL + """
@@ -108,14 +127,16 @@ FROM snap WHERE current_price IS NOT NULL GROUP BY ALL
 """
 
 
-def movement_counts_per_run_view(batches: DataFrame) -> DataFrame:
-    snap = priced(run_snapshot(batches))
+def movement_counts_per_run_view(batches: DataFrame,
+                                 snapshot: DataFrame | None = None) -> DataFrame:
+    snap = priced(_snap(batches, snapshot))
     return (snap.groupBy("load_id", price_movement().alias("price_movement_24h"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("coins")))
 
 
 def movement_counts_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movement_counts_per_run_view(read_table(spark, data_dir, "market_batches"))
+    return movement_counts_per_run_view(read_table(spark, data_dir, "market_batches"),
+                                        snapshot=snapshot_of(spark, data_dir))
 
 
 MOVEMENT_COUNTS_PER_RUN_SQL = SNAPSHOT_SQL + """
@@ -130,8 +151,9 @@ GROUP BY ALL
 
 # ---------------------------------------------------------------- coverage of global cap
 
-def coverage_vs_global_view(batches: DataFrame, global_batches: DataFrame) -> DataFrame:
-    snap = run_snapshot(batches).groupBy("load_id").agg(
+def coverage_vs_global_view(batches: DataFrame, global_batches: DataFrame,
+                            snapshot: DataFrame | None = None) -> DataFrame:
+    snap = _snap(batches, snapshot).groupBy("load_id").agg(
         F.sum("market_cap").alias("snapshot_market_cap"))
     glob = global_batches.dropDuplicates().select(
         "load_id", F.col("total_market_cap_usd").alias("global_market_cap"))
@@ -144,7 +166,8 @@ def coverage_vs_global_view(batches: DataFrame, global_batches: DataFrame) -> Da
 
 def coverage_vs_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_vs_global_view(read_table(spark, data_dir, "market_batches"),
-                                   read_table(spark, data_dir, "global_batches"))
+                                   read_table(spark, data_dir, "global_batches"),
+                                   snapshot=snapshot_of(spark, data_dir))
 
 
 COVERAGE_VS_GLOBAL_SQL = SNAPSHOT_SQL + """,
@@ -158,12 +181,13 @@ FROM s JOIN g ON s.load_id = g.load_id
 
 # ---------------------------------------------------------------- first-page universe
 
-def market_universe_view(batches: DataFrame, n: int = MAX_RANK) -> DataFrame:
+def market_universe_view(batches: DataFrame, n: int = MAX_RANK,
+                         snapshot: DataFrame | None = None) -> DataFrame:
     """Per run, the ``n`` largest coins by market cap, as the feed's first page lists them.
 
     A window partitioned by run sorts one run's coin list at a time.
     """
-    snap = run_snapshot(batches)
+    snap = _snap(batches, snapshot)
     w = Window.partitionBy("load_id").orderBy(F.col("market_cap").desc_nulls_last(),
                                               F.col("id").asc())
     return (snap.select("load_id", "id", "market_cap", "market_cap_rank")
@@ -173,7 +197,8 @@ def market_universe_view(batches: DataFrame, n: int = MAX_RANK) -> DataFrame:
 
 
 def market_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_universe_view(read_table(spark, data_dir, "market_batches"))
+    return market_universe_view(read_table(spark, data_dir, "market_batches"),
+                                snapshot=snapshot_of(spark, data_dir))
 
 
 MARKET_UNIVERSE_SQL = SNAPSHOT_SQL + """
@@ -186,8 +211,9 @@ SELECT * FROM (SELECT load_id, id, row_number() OVER (PARTITION BY load_id
 # ---------------------------------------------------------------- top performers per run
 
 def top_performers_per_run_view(batches: DataFrame, top_n: int = 10,
-                                max_rank: int = MAX_RANK) -> DataFrame:
-    cands = priced(run_snapshot(batches)).where(F.col("market_cap_rank") <= max_rank)
+                                max_rank: int = MAX_RANK,
+                                snapshot: DataFrame | None = None) -> DataFrame:
+    cands = priced(_snap(batches, snapshot)).where(F.col("market_cap_rank") <= max_rank)
     picked = top_performers_by_group(cands.select(
         "load_id", "id", "price_change_percentage_24h",
         "price_change_percentage_7d_in_currency"), "load_id", top_n)
@@ -195,7 +221,8 @@ def top_performers_per_run_view(batches: DataFrame, top_n: int = 10,
 
 
 def top_performers_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_performers_per_run_view(read_table(spark, data_dir, "market_batches"))
+    return top_performers_per_run_view(read_table(spark, data_dir, "market_batches"),
+                                       snapshot=snapshot_of(spark, data_dir))
 
 
 TOP_PERFORMERS_PER_RUN_SQL = SNAPSHOT_SQL + """,
@@ -215,8 +242,9 @@ FROM r WHERE least(g24, l24, g7, l7) <= 10
 """
 
 
-def gainer_persistence_view(batches: DataFrame) -> DataFrame:
-    per_run = top_performers_per_run_view(batches)
+def gainer_persistence_view(batches: DataFrame,
+                            snapshot: DataFrame | None = None) -> DataFrame:
+    per_run = top_performers_per_run_view(batches, snapshot=snapshot)
     return per_run.groupBy("id").agg(
         F.count(F.lit(1)).cast("bigint").alias("runs_listed"),
         F.count_if(F.col("performance_category") == "Top Gainer 24h").cast("bigint")
@@ -224,7 +252,8 @@ def gainer_persistence_view(batches: DataFrame) -> DataFrame:
 
 
 def gainer_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gainer_persistence_view(read_table(spark, data_dir, "market_batches"))
+    return gainer_persistence_view(read_table(spark, data_dir, "market_batches"),
+                                   snapshot=snapshot_of(spark, data_dir))
 
 
 GAINER_PERSISTENCE_SQL = f"""
@@ -236,13 +265,14 @@ FROM ({TOP_PERFORMERS_PER_RUN_SQL}) GROUP BY id
 
 # ---------------------------------------------------------------- approximate quantiles
 
-def approx_change_quantiles_view(batches: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_change_quantiles_view(batches: DataFrame, accuracy: int = 10000,
+                                 snapshot: DataFrame | None = None) -> DataFrame:
     """Per run, approximate 5/25/50/75/95th percentiles of the 24h change.
 
     ``percentile_approx`` keeps a fixed-size sketch per group and merges sketches across
     tasks; its rank error is at most count / accuracy.
     """
-    snap = priced(run_snapshot(batches)).where(
+    snap = priced(_snap(batches, snapshot)).where(
         F.col("price_change_percentage_24h").isNotNull())
     q = snap.groupBy("load_id").agg(F.percentile_approx(
         "price_change_percentage_24h", QUANTILES, accuracy).alias("_q"))
@@ -251,7 +281,8 @@ def approx_change_quantiles_view(batches: DataFrame, accuracy: int = 10000) -> D
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_change_quantiles_view(read_table(spark, data_dir, "market_batches"))
+    return approx_change_quantiles_view(read_table(spark, data_dir, "market_batches"),
+                                        snapshot=snapshot_of(spark, data_dir))
 
 
 # ---------------------------------------------------------------- rank and trend sequences
@@ -260,9 +291,10 @@ def _hour(c: str):
     return F.date_trunc("hour", F.col(c))
 
 
-def rank_changes_view(batches: DataFrame) -> DataFrame:
+def rank_changes_view(batches: DataFrame,
+                      snapshot: DataFrame | None = None) -> DataFrame:
     """Per coin and run, the rank change since the coin's previous ranked appearance."""
-    snap = run_snapshot(batches).where(F.col("market_cap_rank").isNotNull()).select(
+    snap = _snap(batches, snapshot).where(F.col("market_cap_rank").isNotNull()).select(
         "id", "load_id", "extracted_at", "market_cap_rank")
     seq = with_previous(snap, ["id"], ["extracted_at", "load_id"],
                         ["load_id", "market_cap_rank"], _hour("extracted_at"))
@@ -274,7 +306,8 @@ def rank_changes_view(batches: DataFrame) -> DataFrame:
 
 
 def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_changes_view(read_table(spark, data_dir, "market_batches"))
+    return rank_changes_view(read_table(spark, data_dir, "market_batches"),
+                             snapshot=snapshot_of(spark, data_dir))
 
 
 RANK_CHANGES_SQL = SNAPSHOT_SQL + """
@@ -287,9 +320,10 @@ WHERE prev_load_id IS NOT NULL
 """
 
 
-def trend_signal_changes_view(batches: DataFrame) -> DataFrame:
+def trend_signal_changes_view(batches: DataFrame,
+                              snapshot: DataFrame | None = None) -> DataFrame:
     """Per coin, how often its trend signal flipped between consecutive priced runs."""
-    snap = priced(run_snapshot(batches)).select(
+    snap = priced(_snap(batches, snapshot)).select(
         "id", "load_id", "extracted_at", trend_signal().alias("signal"))
     seq = with_previous(snap, ["id"], ["extracted_at", "load_id"], ["signal"],
                         _hour("extracted_at"))
@@ -302,7 +336,8 @@ def trend_signal_changes_view(batches: DataFrame) -> DataFrame:
 
 
 def trend_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend_signal_changes_view(read_table(spark, data_dir, "market_batches"))
+    return trend_signal_changes_view(read_table(spark, data_dir, "market_batches"),
+                                     snapshot=snapshot_of(spark, data_dir))
 
 
 TREND_SIGNAL_CHANGES_SQL = SNAPSHOT_SQL + """,
@@ -322,14 +357,15 @@ FROM l GROUP BY id
 
 # ---------------------------------------------------------------- concentration and spikes
 
-def market_dominance_per_run_view(batches: DataFrame) -> DataFrame:
+def market_dominance_per_run_view(batches: DataFrame,
+                                  snapshot: DataFrame | None = None) -> DataFrame:
     """Per run, the share of the snapshot's market cap held by its 1, 10 and 100 largest
     coins (percent; NULL when the run has no cap).
 
     The top-100 selection is a row_number filter per run, which Spark turns into a
     per-partition group limit before the shuffle.
     """
-    snap = run_snapshot(batches)
+    snap = _snap(batches, snapshot)
     totals = snap.groupBy("load_id").agg(
         F.min("extracted_at").alias("run_time"),
         F.sum("market_cap").alias("total_market_cap"))
@@ -350,7 +386,8 @@ def market_dominance_per_run_view(batches: DataFrame) -> DataFrame:
 
 
 def market_dominance_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_dominance_per_run_view(read_table(spark, data_dir, "market_batches"))
+    return market_dominance_per_run_view(read_table(spark, data_dir, "market_batches"),
+                                         snapshot=snapshot_of(spark, data_dir))
 
 
 MARKET_DOMINANCE_PER_RUN_SQL = SNAPSHOT_SQL + """,
@@ -371,10 +408,11 @@ FROM t LEFT JOIN k ON t.load_id = k.load_id
 SPIKE_FACTOR = 3.0
 
 
-def volume_spikes_view(batches: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+def volume_spikes_view(batches: DataFrame, factor: float = SPIKE_FACTOR,
+                       snapshot: DataFrame | None = None) -> DataFrame:
     """Per coin and run, 24h volume against the coin's previous snapshot appearance;
     rows whose volume grew at least ``factor`` times are spikes."""
-    snap = run_snapshot(batches).where(F.col("total_volume").isNotNull()).select(
+    snap = _snap(batches, snapshot).where(F.col("total_volume").isNotNull()).select(
         "id", "load_id", "extracted_at", "total_volume")
     seq = with_previous(snap, ["id"], ["extracted_at", "load_id"],
                         ["load_id", "total_volume"], _hour("extracted_at"))
@@ -387,7 +425,8 @@ def volume_spikes_view(batches: DataFrame, factor: float = SPIKE_FACTOR) -> Data
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return volume_spikes_view(read_table(spark, data_dir, "market_batches"))
+    return volume_spikes_view(read_table(spark, data_dir, "market_batches"),
+                              snapshot=snapshot_of(spark, data_dir))
 
 
 VOLUME_SPIKES_SQL = SNAPSHOT_SQL + """
