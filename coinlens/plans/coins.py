@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from coinlens.functions.time import hour_start
 from coinlens.operators.asof import asof_join
 from coinlens.operators.dedupe import distinct_projection
-from coinlens.operators.merge import merge_batches
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import BATCH_ORDER
 from coinlens.plans.views import CURRENT_TRENDING_SQL, current_trending
@@ -234,7 +233,16 @@ GROUP BY id
 
 
 def stale_coins_view(stored: DataFrame, batches: DataFrame, max_age_hours: int = 24) -> DataFrame:
-    merged = merge_batches(stored, batches).select("id", "extracted_at")
+    """Coins of the merged table not refreshed within ``max_age_hours`` of its newest row.
+
+    The merged row of a staged coin is its last staged row, whose read time is the
+    coin's greatest extracted_at, so only (id, max extracted_at) is computed from the
+    staged rows, a narrow partial aggregate, instead of whole merged rows.
+    """
+    latest = (batches.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.max("extracted_at").alias("extracted_at")))
+    kept = stored.select("id", "extracted_at").join(latest.select("id"), "id", "left_anti")
+    merged = latest.unionByName(kept)
     newest = merged.agg(F.max("extracted_at").alias("_newest"))
     age = (F.unix_micros(F.col("_newest")) - F.unix_micros(F.col("extracted_at"))) / 3.6e9
     return (merged.crossJoin(F.broadcast(newest))
