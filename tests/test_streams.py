@@ -9,7 +9,8 @@ from coinlens.operators.merge import merge_batches
 from coinlens.operators.storage import read_version, write_version
 from coinlens.plans.coins import coin_ohlc_hourly_view
 from coinlens.plans.ingest import MarketDataset, ingest
-from coinlens.schemas import STORED_COLUMNS
+from coinlens.plans.views import current_trending
+from coinlens.schemas import STORED_COLUMNS, TRENDING_COLUMNS
 from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
 from coinlens.streaming.refresh import read_summary, start_refresh_stream
@@ -119,3 +120,20 @@ def test_refresh_stream_restart_equals_batch_ingest(spark):
     assert _rows(ds.market()) == _rows(batch_ds.market())
     assert _rows(ds.trending()) == _rows(batch_ds.trending())
     assert _rows(ds.global_stats()) == _rows(batch_ds.global_stats())
+
+
+def test_trending_stream_ignores_late_older_lists(spark):
+    d = data_dir("odd")
+    trending = read_table(spark, d, "trending_batches")
+    work = new_workspace(spark, "test_stream_trending")
+    runs = [r["load_id"] for r in trending.groupBy("load_id").agg(F.max("extracted_at").alias("t"))
+            .orderBy(F.col("t").desc()).collect()]
+    watched = f"{work}/in/trending_batches.parquet"
+    for i, run in enumerate(runs):  # newest list lands first, older ones after it
+        trending.where(F.col("load_id") == run).coalesce(1).write.parquet(f"{work}/staging/t{i}")
+        _land(spark, f"{work}/staging/t{i}", watched)
+    writer = table_stream(spark, f"{work}/in", "trending_batches", 3).writeStream \
+        .foreachBatch(trending_latest_batch(f"{work}/trending_coins"))
+    run_to_end(writer, f"{work}/checkpoint")
+    got = read_version(spark, f"{work}/trending_coins").select(*TRENDING_COLUMNS)
+    assert _rows(got) == _rows(current_trending(trending))
