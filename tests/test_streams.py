@@ -17,7 +17,7 @@ from coinlens.streaming.refresh import read_summary, start_refresh_stream
 from coinlens.streaming.source import run_to_end, table_stream
 from coinlens.streaming.tables import (
     BATCH_ORDER_TYPE, ORDER, market_merge_batch, ohlc_batch, read_ohlc,
-    stream_market_merge_into,
+    stream_market_merge_into, trending_latest_batch,
 )
 from tests.conftest import data_dir
 
