@@ -36,19 +36,18 @@ COIN_FIELD_NAMES = [n for n, _ in COIN_FIELDS]
 # Staged ranked-list rows: run, page and position, the coin fields, read time.
 BATCH_COLUMNS = ["load_id", "page", "position", *COIN_FIELD_NAMES, "extracted_at"]
 
-# Stored keyed state of the coin list: one row per id.
+# Stored keyed state of the coin list: one row per id. last_updated is a timestamp here,
+# last_updated_dt repeats it, and roi is flattened into roi__* columns.
 STORED_COLUMNS = [
-    *[n for n in COIN_FIELD_NAMES if n not in ("roi", "last_updated",
-                                                "price_change_percentage_1h_in_currency",
-                                                "price_change_percentage_24h_in_currency",
-                                                "price_change_percentage_7d_in_currency",
-                                                "price_change_percentage_30d_in_currency")],
-    "last_updated",
-    "price_change_percentage_1h_in_currency",
-    "price_change_percentage_24h_in_currency",
-    "price_change_percentage_7d_in_currency",
-    "price_change_percentage_30d_in_currency",
-    "extracted_at", "last_updated_dt", "roi__times", "roi__currency", "roi__percentage",
+    "id", "symbol", "name", "image", "current_price", "market_cap", "market_cap_rank",
+    "fully_diluted_valuation", "total_volume", "high_24h", "low_24h", "price_change_24h",
+    "price_change_percentage_24h", "market_cap_change_24h",
+    "market_cap_change_percentage_24h", "circulating_supply", "total_supply", "max_supply",
+    "ath", "ath_change_percentage", "ath_date", "atl", "atl_change_percentage", "atl_date",
+    "last_updated", "price_change_percentage_1h_in_currency",
+    "price_change_percentage_24h_in_currency", "price_change_percentage_7d_in_currency",
+    "price_change_percentage_30d_in_currency", "extracted_at", "last_updated_dt",
+    "roi__times", "roi__currency", "roi__percentage",
 ]
 
 TRENDING_FIELDS: list[tuple[str, T.DataType]] = [
@@ -101,3 +100,20 @@ PAYLOAD_SCHEMA = T.StructType([
 MARKETS_ENDPOINT = "coins/markets"
 TRENDING_ENDPOINT = "search/trending"
 GLOBAL_ENDPOINT = "global"
+
+
+def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+_COIN_TYPES = dict(COIN_FIELDS)
+_STORED_TYPES = {**_COIN_TYPES, "last_updated": TS, "extracted_at": TS, "last_updated_dt": TS,
+                 "roi__times": D, "roi__currency": S, "roi__percentage": D}
+
+STORED_SCHEMA = _struct([(c, _STORED_TYPES[c]) for c in STORED_COLUMNS])
+TRENDING_SCHEMA = _struct([("rank", L), *TRENDING_FIELDS, ("extracted_at", TS)])
+GLOBAL_SCHEMA = _struct([
+    (c, D if c in ("total_market_cap_usd", "total_volume_usd",
+                   "market_cap_change_percentage_24h", "btc_dominance", "eth_dominance")
+     else TS if c == "extracted_at" else L)
+    for c in GLOBAL_COLUMNS])
