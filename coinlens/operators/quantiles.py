@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 
 def exact_percentile_by(df: DataFrame, value: str, groups: Sequence[str], q: float = 0.5,
-                        accuracy: int = 100_000, name: str = "percentile") -> DataFrame:
+                        accuracy: int = 100_000, name: str = "percentile",
+                        few_groups: bool = False) -> DataFrame:
     """Per group, the interpolated ``q`` percentile of the non-NULL ``value``s.
 
     Matches ``percentile(value, q)``: position q * (n - 1) in ascending order, linear
-    between its neighbours. Groups without a non-NULL value get no row.
+    between its neighbours. Groups without a non-NULL value get no row. With
+    ``few_groups`` (e.g. a single group) the per-group bounds, one row per group, are
+    broadcast, so rows are never shuffled onto a group key.
     """
     groups = list(groups)
     eps = 3.0 / accuracy
@@ -39,13 +42,14 @@ def exact_percentile_by(df: DataFrame, value: str, groups: Sequence[str], q: flo
     bounds = (bounds.withColumn("_k1", F.floor("_pos").cast("long"))
               .withColumn("_k2", F.ceil("_pos").cast("long")))
 
-    # One row per group; joined back on the group keys (a broadcast when few groups).
-    tagged = vals.join(bounds, groups)
+    # One row per group, joined back on the group keys.
+    per_group = F.broadcast if few_groups else (lambda d: d)
+    tagged = vals.join(per_group(bounds), groups)
     below = tagged.groupBy(*groups).agg(
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"))
     window = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    ranked = (window.join(below, groups)
+    ranked = (window.join(per_group(below), groups)
               .withColumn("_r", F.row_number().over(
                   Window.partitionBy(*groups).orderBy("_v")) - 1 + F.col("_below")))
     picked = ranked.where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
@@ -69,4 +73,5 @@ def exact_percentile(df: DataFrame, value: str, q: float = 0.5, accuracy: int =
                      name: str = "percentile") -> DataFrame:
     """The same over the whole DataFrame: at most one row."""
     one = df.withColumn("_all", F.lit(1))
-    return exact_percentile_by(one, value, ["_all"], q, accuracy, name).drop("_all")
+    return exact_percentile_by(one, value, ["_all"], q, accuracy, name,
+                               few_groups=True).drop("_all")

@@ -309,7 +309,7 @@ def market_stats(market: DataFrame, group: list[str] | None = None) -> DataFrame
         p = p.withColumn("_all", F.lit(1))
         stats = p.agg(*aggs).withColumn("_all", F.lit(1))
     median = exact_percentile_by(p, "price_change_percentage_24h", keys, 0.5,
-                                 name="_median")
+                                 name="_median", few_groups=not group)
     stats = stats.join(median, keys, "left")
     out = stats.select(
         *keys, "total_coins", "total_market_cap", "total_volume_24h",
