@@ -110,3 +110,20 @@ def test_top_performers_keep_first_label_and_null_gainers_lead(spark):
     ranked_g = [r if r[0] != "g" else (*r[:2], 200, *r[3:]) for r in EDGE]
     out = top_performers_view(_market(spark, ranked_g)).collect()
     assert out[0]["id"] == "g"
+
+
+def _round2_model(x: float) -> float:
+    """15 significant digits, then half away from zero at 2 decimals, in decimal."""
+    from decimal import ROUND_HALF_UP, Decimal
+    return float(Decimal(f"{x:.14e}").quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_round2_matches_decimal_model_on_many_values(spark):
+    import random
+    rnd = random.Random(21)
+    values = [round(rnd.uniform(-1e6, 1e6), rnd.randrange(0, 6)) for _ in range(3000)]
+    values += [k / 1000 + 0.005 for k in range(-2000, 2000)]  # many exact-looking halves
+    values += [rnd.uniform(-1, 1) * 10 ** rnd.randrange(-12, 12) for _ in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(round2("x")).collect()]
+    assert got == [_round2_model(v) for v in values]
