@@ -34,3 +34,11 @@ def test_narrow_read_prunes_columns(spark):
     df = views.crypto_market_summary(spark, data_dir("sf0.01")).select("id")
     plan = _plan(df)
     assert "ReadSchema: struct<id:string,current_price:double" in plan
+
+
+def test_command_line_finds_queries_and_rejects_helpers():
+    from coinlens.__main__ import find_query
+    from coinlens.plans.runs import overview_per_run
+    assert find_query("overview_per_run") is overview_per_run
+    assert find_query("read_table") is None
+    assert find_query("_snap") is None
