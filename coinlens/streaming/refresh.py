@@ -1,32 +1,52 @@
 """The continuous refresh: raw responses in, loaded tables and republished views out.
 
-Every micro-batch is one refresh (load, gate, publish, check). A micro-batch may hold
-several runs; they apply in run order, and the tables' hidden order keys keep a late
-run from overriding a newer one. A run's responses are expected to land together, as
-the poller writes them. The load summary of each batch is written under its batch id,
-and a batch whose summary is complete is skipped on replay, so no run is applied twice.
+Every micro-batch is one refresh (load, gate, publish, check). Responses first land in
+a raw table partitioned by run; each run the batch touches is then re-evaluated and
+re-applied from everything landed for it so far. A run whose responses are spread over
+several micro-batches is thus loaded whole once its last response arrives; loads are
+idempotent and order-aware (hidden order keys), so re-applying a run, or replaying a
+batch after a failure, changes nothing, and a late run never overrides a newer one. The
+load summary is kept per run, replaced when the run is re-applied. A batch is marked
+done once its checks are written, and a done batch is skipped on replay.
+
+One case stays outside: a run accepted from its first responses and rejected by a
+later one keeps what it already loaded. The poller writes a run's responses together,
+so this needs a run split across files with the failure last.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coinlens.operators.storage import exists
+from coinlens.operators.storage import exists, write_partitions
 from coinlens.plans.ingest import SUMMARY_SCHEMA, MarketDataset, refresh
+from coinlens.schemas import PAYLOAD_SCHEMA
 from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
 from coinlens.streaming.source import run_to_end, table_stream
 
 
+def _landed(spark: SparkSession, landing: str, runs: list) -> DataFrame:
+    rows = spark.read.parquet(landing).where(F.col("load_id").isin(runs))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in PAYLOAD_SCHEMA.fields])
+
+
 def refresh_batch(dataset: MarketDataset, work: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        out = f"{work}/summary/batch_id={batch_id}"
-        if exists(spark, f"{out}/_SUCCESS"):
+        marker = f"{work}/batches/batch_id={batch_id}"
+        if exists(spark, f"{marker}/_SUCCESS"):
+            return
+        landing = f"{work}/landing"
+        batch.dropDuplicates().write.mode("append").partitionBy("load_id").parquet(landing)
+        runs = [r["load_id"] for r in batch.select("load_id").distinct().collect()]
+        if not runs:
             return
-        summary, health = refresh(spark, batch, dataset, f"{work}/staging/{batch_id}")
-        health.write.mode("overwrite").parquet(f"{work}/health/batch_id={batch_id}")
-        summary.write.mode("overwrite").parquet(out)
+        payloads = _landed(spark, landing, runs)
+        summary, health = refresh(spark, payloads, dataset, f"{work}/staging/{batch_id}")
+        write_partitions(summary, f"{work}/summary", ["load_id"])
+        health.write.mode("overwrite").parquet(marker)
     return apply
 
 
@@ -46,7 +66,7 @@ def read_summary(spark: SparkSession, work: str) -> DataFrame:
     if not exists(spark, f"{work}/summary"):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     return (spark.read.parquet(f"{work}/summary")
-            .select("load_id", "table_name", "write_mode", "rows").dropDuplicates())
+            .select(F.col("load_id").cast("bigint"), "table_name", "write_mode", "rows"))
 
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

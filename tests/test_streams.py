@@ -137,3 +137,28 @@ def test_trending_stream_ignores_late_older_lists(spark):
     run_to_end(writer, f"{work}/checkpoint")
     got = read_version(spark, f"{work}/trending_coins").select(*TRENDING_COLUMNS)
     assert _rows(got) == _rows(current_trending(trending))
+
+
+def test_refresh_stream_loads_runs_split_over_micro_batches(spark):
+    d = data_dir("sf0.01")
+    stored = read_table(spark, d, "market_current")
+    payloads = read_table(spark, d, "api_payloads")
+    work = new_workspace(spark, "test_stream_split")
+    watched = f"{work}/in/api_payloads.parquet"
+    responses = payloads.select("load_id", "endpoint", "page", "fetched_at").distinct() \
+        .orderBy("fetched_at", "endpoint", "page").collect()
+    for i, r in enumerate(responses):  # one file per response, in fetch order
+        one = payloads.where((F.col("load_id") == r["load_id"]) & (F.col("endpoint") == r["endpoint"])
+                             & (F.col("page") == r["page"]))
+        one.coalesce(1).write.parquet(f"{work}/staging/r{i:03d}")
+        _land(spark, f"{work}/staging/r{i:03d}", watched)
+    start_refresh_stream(spark, f"{work}/in", stored, work, max_files_per_trigger=4)
+    batch_work = new_workspace(spark, "test_split_batch")
+    batch_ds = MarketDataset(spark, f"{batch_work}/dataset")
+    batch_ds.initialise(stored)
+    want = ingest(payloads, batch_ds, f"{batch_work}/staging")
+    ds = MarketDataset(spark, f"{work}/dataset")
+    assert _rows(read_summary(spark, work)) == _rows(want)
+    assert _rows(ds.market()) == _rows(batch_ds.market())
+    assert _rows(ds.trending()) == _rows(batch_ds.trending())
+    assert _rows(ds.global_stats()) == _rows(batch_ds.global_stats())
