@@ -9,6 +9,7 @@ from coinlens.operators.merge import merge_batches
 from coinlens.operators.storage import read_version, write_version
 from coinlens.plans.coins import coin_ohlc_hourly_view
 from coinlens.plans.ingest import MarketDataset, ingest
+from coinlens.plans.loads import read_appended
 from coinlens.plans.views import current_trending
 from coinlens.schemas import STORED_COLUMNS, TRENDING_COLUMNS
 from coinlens.session import new_workspace
@@ -16,8 +17,8 @@ from coinlens.sources.tables import read_table
 from coinlens.streaming.refresh import read_summary, start_refresh_stream
 from coinlens.streaming.source import run_to_end, table_stream
 from coinlens.streaming.tables import (
-    BATCH_ORDER_TYPE, ORDER, market_merge_batch, ohlc_batch, read_ohlc,
-    stream_market_merge_into, trending_latest_batch,
+    BATCH_ORDER_TYPE, ORDER, global_append_batch, market_merge_batch, ohlc_batch,
+    read_ohlc, stream_market_merge_into, trending_latest_batch,
 )
 from tests.conftest import data_dir
 
@@ -87,15 +88,42 @@ def test_ohlc_stream_with_late_and_repeated_rows(spark):
     work = new_workspace(spark, "test_stream_ohlc")
     parts = _split(batches.unionAll(batches.limit(50)), work, "market_batches", 4, 5)
     watched = f"{work}/in/market_batches.parquet"
-    for p in parts:
+
+    def run():
+        writer = table_stream(spark, f"{work}/in", "market_batches", 1).writeStream \
+            .foreachBatch(ohlc_batch(f"{work}/history", f"{work}/ohlc"))
+        run_to_end(writer, f"{work}/checkpoint")
+
+    for p in parts[:2]:
         _land(spark, p, watched)
-    writer = table_stream(spark, f"{work}/in", "market_batches", 1).writeStream \
-        .foreachBatch(ohlc_batch(f"{work}/history", f"{work}/ohlc"))
-    run_to_end(writer, f"{work}/checkpoint")
+    run()
+    for p in parts[2:]:
+        _land(spark, p, watched)
+    run()
     got = read_ohlc(spark, f"{work}/ohlc")
     assert _rows(got) == _rows(coin_ohlc_hourly_view(batches))
 
 
+def test_global_append_stream_restarts_without_repeats(spark):
+    d = data_dir("odd")
+    glob = read_table(spark, d, "global_batches")
+    work = new_workspace(spark, "test_stream_global")
+    parts = _split(glob.unionAll(glob.limit(5)), work, "global_batches", 3, 9)
+    watched = f"{work}/in/global_batches.parquet"
+
+    def run():
+        writer = table_stream(spark, f"{work}/in", "global_batches", 1).writeStream \
+            .foreachBatch(global_append_batch(f"{work}/global_stats"))
+        run_to_end(writer, f"{work}/checkpoint")
+
+    _land(spark, parts[0], watched)
+    run()
+    for p in parts[1:]:
+        _land(spark, p, watched)
+    run()
+    assert _rows(read_appended(spark, f"{work}/global_stats")) == _rows(glob.dropDuplicates())
+
+
 def test_refresh_stream_restart_equals_batch_ingest(spark):
     d = data_dir("sf0.01")
     stored = read_table(spark, d, "market_current")
