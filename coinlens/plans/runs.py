@@ -16,7 +16,7 @@ from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import run_snapshot
 from coinlens.operators.storage import input_signature, materialize
 from coinlens.operators.topk import top_performers_by_group
-from coinlens.plans.views import MAX_RANK, market_stats, priced
+from coinlens.plans.views import MAX_RANK, ROUND2_SQL, market_stats, priced
 from coinlens.schemas import BATCH_COLUMNS
 from coinlens.session import shared_root
 from coinlens.sources.tables import read_table, table_path
@@ -35,11 +35,8 @@ snap AS (SELECT * FROM d QUALIFY row_number() OVER (
   {_TIE_BREAK}) = 1)
 """
 
-_R2 = "round(CAST(printf('%.14e', {x}) AS DECIMAL(38,18)), 2)::DOUBLE"
-
-
 def _r2(x: str) -> str:
-    return _R2.format(x=x)
+    return ROUND2_SQL.format(x=x)
 
 
 def _snap(batches: DataFrame, snapshot: DataFrame | None) -> DataFrame:
