@@ -82,3 +82,21 @@ def test_drift_report_matches_direct_reading(spark):
                     n, first = want.get(field, (0, r["fetched_at"]))
                     want[field] = (n + 1, min(first, r["fetched_at"]))
     assert got == want
+
+
+def test_widen_adds_new_fields_as_null_columns(spark):
+    from coinlens.sources.drift import widen
+    # Made-up market bodies: the second delivery adds a nested object "extra".
+    rows = [
+        (1, "coins/markets", 1, dt.datetime(2024, 3, 5, 0), 200, '[{"id":"a"},{"id":"b"}]'),
+        (2, "coins/markets", 1, dt.datetime(2024, 3, 5, 1), 200, '[{"id":"c","extra":{"a":1.5}}]'),
+    ]
+    resp = spark.createDataFrame(rows, "load_id bigint, endpoint string, page bigint, "
+                                       "fetched_at timestamp, status bigint, body string")
+    objects = coin_objects(resp)
+    first = normalize(objects.where("load_id = 1"))
+    second = normalize(objects.where("load_id = 2"))
+    out = widen(first, second)
+    assert out.columns == ["load_id", "page", "position", "id", "extra__a"]
+    got = {r["id"]: r["extra__a"] for r in out.collect()}
+    assert got == {"a": None, "b": None, "c": 1.5}
