@@ -422,3 +422,43 @@ SELECT id, count(*)::BIGINT AS observations, max(current_price) AS max_price,
   max(1 - current_price / peak) * 100 AS max_drawdown_pct
 FROM p GROUP BY id
 """
+
+
+# ---------------------------------------------------------------- listing churn
+
+def listing_churn_hourly_view(batches: DataFrame) -> DataFrame:
+    """Per UTC hour of full-list polls: coins listed in the hour, coins first listed in
+    it, and coins last listed in it (not counted in the window's final hour, when they
+    may still be listed). Per-coin first and last hours are partial aggregates."""
+    rows = batches.where((F.col("page") >= 1) & F.col("id").isNotNull()).select(
+        "id", hour_start("extracted_at").alias("hour"))
+    per_id = rows.groupBy("id").agg(F.min("hour").alias("first_hour"),
+                                    F.max("hour").alias("last_hour"))
+    final = rows.agg(F.max("hour").alias("_final"))
+    listed = rows.groupBy("hour").agg(F.countDistinct("id").cast("bigint").alias("coins_listed"))
+    entered = per_id.groupBy(F.col("first_hour").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("coins_entered"))
+    left = (per_id.crossJoin(F.broadcast(final)).where(F.col("last_hour") < F.col("_final"))
+            .groupBy(F.col("last_hour").alias("hour"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("coins_left")))
+    out = listed.join(entered, "hour", "left").join(left, "hour", "left")
+    return out.select("hour", "coins_listed",
+                      F.coalesce("coins_entered", F.lit(0)).cast("bigint").alias("coins_entered"),
+                      F.coalesce("coins_left", F.lit(0)).cast("bigint").alias("coins_left"))
+
+
+def listing_churn_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_churn_hourly_view(_batches(spark, data_dir))
+
+
+LISTING_CHURN_HOURLY_SQL = """
+WITH r AS (SELECT id, date_trunc('hour', extracted_at) AS hour FROM market_batches
+           WHERE page >= 1 AND id IS NOT NULL),
+p AS (SELECT id, min(hour) AS first_hour, max(hour) AS last_hour FROM r GROUP BY id),
+f AS (SELECT max(hour) AS final FROM r)
+SELECT d.hour, d.coins_listed,
+  (SELECT count(*) FROM p WHERE p.first_hour = d.hour)::BIGINT AS coins_entered,
+  (SELECT count(*) FROM p, f WHERE p.last_hour = d.hour AND p.last_hour < f.final)::BIGINT
+    AS coins_left
+FROM (SELECT hour, count(DISTINCT id)::BIGINT AS coins_listed FROM r GROUP BY hour) d
+"""
