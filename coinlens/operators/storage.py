@@ -109,7 +109,9 @@ def materialize(df: DataFrame, target: str) -> DataFrame:
         staging = f"{target}.tmp-{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(staging)
         fs, src, jvm = _fs(spark, staging)
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(target))
-        if exists(spark, staging):
+        moved = fs.rename(src, jvm.org.apache.hadoop.fs.Path(target))
+        if not moved:
+            if not exists(spark, f"{target}/_SUCCESS"):
+                raise RuntimeError(f"could not move {staging} to {target}")
             fs.delete(src, True)  # another writer's copy was already in place
     return spark.read.parquet(target)
