@@ -109,7 +109,10 @@ def materialize(df: DataFrame, target: str) -> DataFrame:
         staging = f"{target}.tmp-{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(staging)
         fs, src, jvm = _fs(spark, staging)
-        moved = fs.rename(src, jvm.org.apache.hadoop.fs.Path(target))
+        # A rename onto an existing folder would nest inside it, so only move when the
+        # target is still absent.
+        moved = (not exists(spark, target)
+                 and fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))
         if not moved:
             if not exists(spark, f"{target}/_SUCCESS"):
                 raise RuntimeError(f"could not move {staging} to {target}")
