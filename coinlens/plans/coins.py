@@ -94,6 +94,37 @@ FROM r GROUP BY ALL
 """
 
 
+def volume_weighted_price_hourly_view(batches: DataFrame) -> DataFrame:
+    """Per coin and UTC hour, the price weighted by each row's 24h volume.
+
+    Over distinct staged rows with a price and a positive volume; one partial aggregate
+    per (id, hour).
+    """
+    rows = distinct_projection(
+        batches.where(F.col("id").isNotNull() & F.col("current_price").isNotNull()
+                      & (F.col("total_volume") > 0)),
+        ["id", "extracted_at", "current_price", "total_volume"])
+    return (rows.groupBy("id", hour_start("extracted_at").alias("hour"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("samples"),
+                 F.sum("total_volume").alias("volume_weight"),
+                 (F.sum(F.col("current_price") * F.col("total_volume"))
+                  / F.sum("total_volume")).alias("vwap")))
+
+
+def volume_weighted_price_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume_weighted_price_hourly_view(_batches(spark, data_dir))
+
+
+VOLUME_WEIGHTED_PRICE_HOURLY_SQL = """
+SELECT id, date_trunc('hour', extracted_at) AS hour, count(*)::BIGINT AS samples,
+  sum(total_volume) AS volume_weight,
+  sum(current_price * total_volume) / sum(total_volume) AS vwap
+FROM (SELECT DISTINCT * FROM market_batches
+      WHERE id IS NOT NULL AND current_price IS NOT NULL AND total_volume > 0)
+GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- returns
 
 def coin_volatility_view(batches: DataFrame) -> DataFrame:
