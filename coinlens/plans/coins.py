@@ -493,3 +493,54 @@ SELECT d.hour, d.coins_listed,
     AS coins_left
 FROM (SELECT hour, count(DISTINCT id)::BIGINT AS coins_listed FROM r GROUP BY hour) d
 """
+
+
+# ---------------------------------------------------------------- trending response
+
+def trending_price_response_view(trending_batches: DataFrame, batches: DataFrame,
+                                 horizon_hours: int = 1) -> DataFrame:
+    """Per trending entry, the coin's price move over the next ``horizon_hours``.
+
+    start_price is the price of the coin's last staged row read no later than the
+    entry; end_price that of its last staged row read no later than the entry plus the
+    horizon (both as-of joins on priced rows); change_pct = end / start * 100 - 100,
+    NULL when either is missing or the start price is 0.
+    """
+    entries = (trending_batches.dropDuplicates().select("load_id", "rank", "id", "extracted_at")
+               .withColumn("_until", F.col("extracted_at")
+                           + F.expr(f"INTERVAL {horizon_hours} HOURS")))
+    market = batches.where(F.col("current_price").isNotNull()).select(
+        "id", *BATCH_ORDER, "current_price")
+    start = asof_join(entries, market, "id", "extracted_at", ["load_id", "rank"],
+                      BATCH_ORDER, ["current_price"], prefix="start_")
+    both = asof_join(start, market, "id", "_until", ["load_id", "rank"],
+                     BATCH_ORDER, ["current_price"], prefix="end_")
+    change = F.try_divide(F.col("end_current_price"),
+                          F.nullif(F.col("start_current_price"), F.lit(0.0))) * 100 - 100
+    return both.select("load_id", "rank", "id",
+                       F.col("start_current_price").alias("start_price"),
+                       F.col("end_current_price").alias("end_price"),
+                       change.alias("change_pct"))
+
+
+def trending_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trending_price_response_view(read_table(spark, data_dir, "trending_batches"),
+                                        _batches(spark, data_dir))
+
+
+TRENDING_PRICE_RESPONSE_SQL = """
+WITH t AS (SELECT DISTINCT load_id, rank, id, extracted_at FROM trending_batches),
+m AS (SELECT DISTINCT id, extracted_at, load_id, page, position, current_price
+      FROM market_batches WHERE id IS NOT NULL AND current_price IS NOT NULL),
+s AS (SELECT t.load_id, t.rank, arg_max(m.current_price,
+        (m.extracted_at, m.load_id, m.page, m.position, m.current_price)) AS p
+      FROM t JOIN m ON t.id = m.id AND m.extracted_at <= t.extracted_at GROUP BY ALL),
+e AS (SELECT t.load_id, t.rank, arg_max(m.current_price,
+        (m.extracted_at, m.load_id, m.page, m.position, m.current_price)) AS p
+      FROM t JOIN m ON t.id = m.id AND m.extracted_at <= t.extracted_at + INTERVAL 1 HOUR
+      GROUP BY ALL)
+SELECT t.load_id, t.rank, t.id, s.p AS start_price, e.p AS end_price,
+  e.p / NULLIF(s.p, 0) * 100 - 100 AS change_pct
+FROM t LEFT JOIN s ON t.load_id = s.load_id AND t.rank = s.rank
+LEFT JOIN e ON t.load_id = e.load_id AND t.rank = e.rank
+"""
