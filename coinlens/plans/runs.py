@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlens.functions import market_tier, price_movement, round2, trend_signal
+from coinlens.functions.time import ISO8601_PATTERN, parse_iso8601
+from coinlens.operators.quantiles import exact_percentile_by
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import run_snapshot
 from coinlens.operators.storage import input_signature, materialize
@@ -434,3 +436,64 @@ SELECT * FROM (SELECT id, load_id, lag(load_id) OVER w AS prev_load_id, total_vo
   WINDOW w AS (PARTITION BY id ORDER BY extracted_at, load_id))
 WHERE prev_load_id IS NOT NULL AND volume_ratio >= 3.0
 """
+
+
+# ---------------------------------------------------------------- feed latency
+
+def run_latency_report_view(batches: DataFrame, global_batches: DataFrame,
+                            snapshot: DataFrame | None = None) -> DataFrame:
+    """Per run, how stale the feed was when read.
+
+    Over the run's snapshot rows whose last_updated parses: the median and greatest
+    seconds between last_updated and the read time, how many were over an hour old, and
+    how many were stamped after they were read. global_lag_s is the run's global row's
+    read time (whole seconds, truncated) minus its source time (updated_at), NULL
+    without a global row.
+    """
+    snap = _snap(batches, snapshot).select(
+        "load_id", "extracted_at", parse_iso8601("last_updated").alias("_lu"))
+    age = snap.where(F.col("_lu").isNotNull()).withColumn(
+        "_age", (F.unix_micros("extracted_at") - F.unix_micros("_lu")) / 1e6)
+    stats = age.groupBy("load_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("stamped_coins"),
+        F.max("_age").alias("max_staleness_s"),
+        F.count_if(F.col("_age") > 3600).cast("bigint").alias("over_hour_coins"),
+        F.count_if(F.col("_age") < 0).cast("bigint").alias("future_stamped_coins"))
+    median = exact_percentile_by(age, "_age", ["load_id"], 0.5, name="median_staleness_s")
+    glob = global_batches.dropDuplicates().select(
+        "load_id", (F.unix_seconds("extracted_at") - F.col("updated_at")).alias("global_lag_s"))
+    runs = batches.select("load_id").distinct()
+    out = (runs.join(stats, "load_id", "left").join(median, "load_id", "left")
+           .join(glob, "load_id", "left"))
+    return out.select(
+        "load_id", F.coalesce("stamped_coins", F.lit(0)).cast("bigint").alias("stamped_coins"),
+        "median_staleness_s", "max_staleness_s",
+        F.coalesce("over_hour_coins", F.lit(0)).cast("bigint").alias("over_hour_coins"),
+        F.coalesce("future_stamped_coins", F.lit(0)).cast("bigint")
+        .alias("future_stamped_coins"),
+        "global_lag_s")
+
+
+def run_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_latency_report_view(read_table(spark, data_dir, "market_batches"),
+                                   read_table(spark, data_dir, "global_batches"),
+                                   snapshot=snapshot_of(spark, data_dir))
+
+
+RUN_LATENCY_REPORT_SQL = SNAPSHOT_SQL + f""",
+a AS (SELECT load_id, (epoch_us(extracted_at) - epoch_us(lu)) / 1e6 AS age
+      FROM (SELECT load_id, extracted_at,
+              CASE WHEN regexp_matches(last_updated, '{ISO8601_PATTERN}')
+                   THEN TRY_CAST(last_updated AS TIMESTAMPTZ) END AS lu FROM snap)
+      WHERE lu IS NOT NULL),
+s AS (SELECT load_id, count(*) AS n, quantile_cont(age, 0.5) AS med, max(age) AS mx,
+        count(*) FILTER (WHERE age > 3600) AS old, count(*) FILTER (WHERE age < 0) AS fut
+      FROM a GROUP BY load_id),
+g AS (SELECT DISTINCT load_id, CAST(floor(epoch(extracted_at)) AS BIGINT) - updated_at AS lag
+      FROM global_batches),
+r AS (SELECT DISTINCT load_id FROM market_batches)
+SELECT r.load_id, coalesce(n, 0)::BIGINT AS stamped_coins, med AS median_staleness_s,
+  mx AS max_staleness_s, coalesce(old, 0)::BIGINT AS over_hour_coins,
+  coalesce(fut, 0)::BIGINT AS future_stamped_coins, g.lag AS global_lag_s
+FROM r LEFT JOIN s ON r.load_id = s.load_id LEFT JOIN g ON r.load_id = g.load_id
+"""
