@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.llm.staging import staged, table
-from coinlens.llm.text import plain_words, utf8
+from coinlens.llm.text import plain_words, portions, utf8
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
@@ -86,9 +86,12 @@ def _found(column: str, shingles: Shingles) -> Column:
     """n_words and hits (place, shingle), by shingle length and then place."""
 
     def find(texts: pa.Array) -> pa.Array:
-        counts, found = shingles.find(texts.to_pylist())
-        text, place, shingle = (np.concatenate([f[i] for f in found]) if found
-                                else np.empty(0, np.int64) for i in range(3))
+        counts, found = np.empty(0, np.int64), [np.empty((3, 0), np.int64)]
+        for portion in portions(texts):
+            words, places = shingles.find(portion)
+            found += [p + [[len(counts)], [0], [0]] for p in places]
+            counts = np.concatenate([counts, words])
+        text, place, shingle = np.concatenate(found, axis=1)
         order = np.argsort(text, kind="stable")
         offsets = np.searchsorted(text[order], np.arange(len(counts) + 1))
         hits = pa.StructArray.from_arrays(

@@ -6,6 +6,9 @@ texts in C, touch only ASCII and leave other characters alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,19 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def portions(texts: pa.Array, size: int = 1 << 21) -> Iterator[list[bytes]]:
+    """The texts in lists of about ``size`` bytes, so that their words fit into memory together."""
+    portion, held = [], 0
+    for text in texts:
+        portion.append(text.as_py())
+        held += len(portion[-1])
+        if held >= size:
+            yield portion
+            portion, held = [], 0
+    if portion:
+        yield portion
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """Lower-case runs of letters, digits and characters beyond ASCII."""
     return text.translate(_PLAIN).split()
