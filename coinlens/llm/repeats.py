@@ -9,7 +9,8 @@ along one passage are joined, then extended word by word to the left and right.
 
 The sorted order is split into ranges at any place, also within one passage, so a passage in
 a third of all documents is spread over many tasks; each place is linked to one neighbour,
-never to all. Passages repeated only within one document don't count, nor do verbatim repeats
+never to all. Where a text repeats a few words over and over, only the first and the last place
+of that stretch stay, so such stretches are compared from their ends. Passages repeated only within one document don't count, nor do verbatim repeats
 of a row. Null texts have no words. Documents without shared passages give no rows.
 """
 
@@ -59,7 +60,10 @@ def _places(text: bytes, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray, n
     groups *= _FACTOR
     stretches = np.lib.stride_tricks.sliding_window_view(groups, STRETCH)
     places = np.unique(stretches.argmin(1) + np.arange(len(stretches)))
-    places = places[places + KEY_WORDS <= n]
+    chosen = groups[places]
+    inside = np.zeros(len(places), bool)
+    inside[1:-1] = (chosen[1:-1] == chosen[:-2]) & (chosen[1:-1] == chosen[2:])
+    places = places[~inside & (places + KEY_WORDS <= n)]
     # Sums of hashes times powers give the hash of any stretch from two of them.
     powers = np.cumprod(np.full(n, _FACTOR))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(each * powers)])
@@ -98,7 +102,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     held, done, first_range = np.empty((4, 0), np.int64), 0, True
     for batch in chain(batches, [None]):
-        rows = held if batch is None else np.concatenate(
+        last = batch is None
+        rows = held if last else np.concatenate(
             [held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
         n = rows.shape[1]
         if not n:
@@ -106,25 +111,33 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, longer, doc, place = rows
         new = np.ones(n, bool)
         new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
-        starts = np.flatnonzero(new)
+        starts = np.append(np.flatnonzero(new), n)
         run = np.cumsum(new) - 1
-        before = starts[run] - 1
-        after = np.append(starts[1:], n)[run]
-        linked_before = (before >= 0) & (key[before] == key)
-        linked_after = (after < n) & (key[np.minimum(after, n - 1)] == key)
-        longer_before = linked_before & (longer[before] == longer)
-        longer_after = linked_after & (longer[np.minimum(after, n - 1)] == longer)
+        # A text that repeats itself has a run of places. The first of one document's run goes
+        # with the first of the other's and so on, so that matches keep their distance.
+        nth = np.arange(n) - starts[run]
+
+        def partner_in(other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Partners in the runs ``other``, whether they have the key, and for longer."""
+            there = (other >= 0) & (other < len(starts) - 1)
+            other = np.where(there, other, 0)
+            at = np.minimum(starts[other] + nth, starts[other + 1] - 1)
+            linked = there & (key[at] == key)
+            return at, linked, linked & (longer[at] == longer)
+
+        before, linked_before, longer_before = partner_in(run - 1)
+        after, linked_after, longer_after = partner_in(run + 1)
         partner = np.where(linked_before & (longer_before | ~longer_after), before,
                            np.where(linked_after, after, -1))
-        last = batch is None
-        upto = n if last else starts[-1]
+        # The last run may go on in the next batch, so the one before it waits as well.
+        upto = n if last else starts[max(0, len(starts) - 3)]
         out = np.arange(done, upto)
-        at_edge = (first_range & (run[out] == 0)) | (last & (run[out] == len(starts) - 1))
+        at_edge = (first_range & (run[out] == 0)) | (last & (run[out] == len(starts) - 2))
         out = out[(partner[out] >= 0) | at_edge]
         if upto > done:
             first_range = False
-        context = max(0, starts[-1] - 1)
-        held, done = rows[:, context:], starts[-1] - context
+        context = starts[max(0, len(starts) - 4)]
+        held, done = rows[:, context:], max(done, upto) - context
         if len(out):
             missing = partner[out] < 0
             yield pa.RecordBatch.from_arrays(
