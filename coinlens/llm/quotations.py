@@ -14,6 +14,8 @@ its own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,18 +83,21 @@ def threads(links: DataFrame) -> DataFrame:
     Every pass doubles the distance that each message looks back, so even a thread of a
     million replies takes twenty passes.
     """
-    found = staged(links.select("id", "parent", F.col("parent").alias("root"),
-                                F.lit(1).cast("long").alias("depth")), "quotation-threads")
-    while True:
-        further = found.select(F.col("id").alias("_id"), F.col("root").alias("_root"),
+    moving = staged(links.select("id", "parent", F.col("parent").alias("root"),
+                                 F.lit(1).cast("long").alias("depth")), "quotation-threads")
+    there = []
+    while not moving.isEmpty():
+        known = reduce(DataFrame.union, there, moving)
+        further = known.select(F.col("id").alias("_id"), F.col("root").alias("_root"),
                                F.col("depth").alias("_depth"))
-        joined = found.join(further, F.col("root.id") == F.col("_id"), "left")
-        after = staged(joined.select("id", "parent", F.coalesce("_root", "root").alias("root"),
-                                     (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-                                     F.col("_id").isNotNull().alias("moved")), "quotation-threads")
-        found = after.drop("moved")
-        if after.where("moved").isEmpty():
-            return found
+        after = staged(moving.join(further, F.col("root.id") == F.col("_id"), "left").select(
+            "id", "parent", F.coalesce("_root", "root").alias("root"),
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+            F.col("_id").isNotNull().alias("moved")), "quotation-threads")
+        # What has reached the start of its thread is looked up from now on, but not moved.
+        there.append(after.where("not moved").drop("moved"))
+        moving = after.where("moved").drop("moved")
+    return reduce(DataFrame.union, there, moving)
 
 
 def conversations(messages: DataFrame) -> DataFrame:
