@@ -99,8 +99,7 @@ def limits(measured: DataFrame) -> DataFrame:
         return F.struct("n", *names).alias(level)
 
     levels = (own.select("lang", "source", packed(own, "own"))
-              .join(F.broadcast(by_lang.select(F.col("lang").alias("_lang"),
-                                               packed(by_lang, "by_lang"))),
+              .join(by_lang.select(F.col("lang").alias("_lang"), packed(by_lang, "by_lang")),
                     F.col("lang").eqNullSafe(F.col("_lang")))
               .crossJoin(F.broadcast(overall.select(packed(overall, "overall")))))
 
@@ -112,7 +111,9 @@ def limits(measured: DataFrame) -> DataFrame:
         upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
         return upper + REACH * F.greatest(upper - middle, F.lit(SLACK[name]))
 
-    return levels.select("lang", "source", *[limit(name).alias(name) for name in names])
+    # As a written table its size is known, so Spark sends it to the texts if it is small.
+    return staged(levels.select("lang", "source", *[limit(name).alias(name) for name in names]),
+                  "quality-limits")
 
 
 def judge(measured: DataFrame, highest: DataFrame) -> DataFrame:
