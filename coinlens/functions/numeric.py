@@ -11,11 +11,13 @@ def round2(x: Column | str) -> Column:
 
     The double is first written with 15 significant digits, then rounded half away from
     zero in decimal arithmetic, so 1.0049999999999997 gives 1.01 and 0.285 gives 0.29.
-    Output is double; NULL stays NULL.
+    Output is double; NULL stays NULL. From 1e15 on, 15 digits hold no decimals, so the value
+    is returned with those digits, as are infinities and NaN.
     """
     x = F.col(x) if isinstance(x, str) else x
     text = F.when(x.isNotNull(), F.format_string("%.14e", x))
-    return F.round(text.cast("decimal(38,18)"), 2).cast("double")
+    return (F.when(F.abs(x) < 1e15, F.round(text.try_cast("decimal(38,18)"), 2).cast("double"))
+            .otherwise(text.try_cast("double")))
 
 
 def safe_pct(numerator: Column | str, denominator: Column | str) -> Column:

@@ -10,9 +10,6 @@ load rewrites it instead of duplicating it.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -82,39 +79,3 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
-
-
-def input_signature(spark: SparkSession, path: str) -> str:
-    """A digest of the files below ``path`` (names, sizes, modification times): it
-    changes whenever the input does."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:20]
-
-
-def materialize(df: DataFrame, target: str) -> DataFrame:
-    """Write ``df`` once to ``target`` and read it back; later calls only read.
-
-    The write goes to a private sibling folder that is renamed into place when complete,
-    so concurrent writers never expose a partial result; the first rename wins.
-    """
-    spark = df.sparkSession
-    if not exists(spark, f"{target}/_SUCCESS"):
-        staging = f"{target}.tmp-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(staging)
-        fs, src, jvm = _fs(spark, staging)
-        # A rename onto an existing folder would nest inside it, so only move when the
-        # target is still absent.
-        moved = (not exists(spark, target)
-                 and fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))
-        if not moved:
-            if not exists(spark, f"{target}/_SUCCESS"):
-                raise RuntimeError(f"could not move {staging} to {target}")
-            fs.delete(src, True)  # another writer's copy was already in place
-    return spark.read.parquet(target)

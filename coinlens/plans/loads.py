@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from coinlens.functions.time import ISO8601_PATTERN, parse_iso8601
 from coinlens.operators.merge import merge_batches
-from coinlens.operators.storage import read_version, write_partitions, write_version
+from coinlens.operators.storage import (
+    latest_version, read_version, version_path, versions, write_partitions, write_version,
+)
 from coinlens.plans.global_stats import global_history
 from coinlens.plans.views import current_trending
 from coinlens.schemas import BATCH_COLUMNS, GLOBAL_COLUMNS, STORED_COLUMNS, TRENDING_COLUMNS
@@ -123,16 +125,24 @@ def history_rows(batches: DataFrame) -> DataFrame:
 
 
 def write_history(rows: DataFrame, table_dir: str) -> None:
-    """Day-partitioned history; within a day, one folder per load_id, so rewriting a
-    load replaces its rows instead of duplicating them."""
-    write_partitions(rows, table_dir, ["snapshot_date", "load_id"])
+    """Add ``rows`` to a day-partitioned history, as one more complete part of it.
+
+    Of each load, readers take the rows of its latest part, so a load that is delivered again
+    replaces all it had before, also on days it no longer has rows for.
+    """
+    latest = latest_version(rows.sparkSession, table_dir)
+    part = version_path(table_dir, 0 if latest is None else latest + 1)
+    (rows.repartition("snapshot_date").write.mode("overwrite").partitionBy("snapshot_date")
+     .parquet(part))
 
 
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    df = spark.read.parquet(table_dir)
-    return df.select(*[F.col(c).cast("bigint") if c == "load_id"
-                       else F.col(c).cast("date") if c == "snapshot_date" else F.col(c)
-                       for c in HISTORY_COLUMNS])
+    parts = [version_path(table_dir, v) for v in versions(spark, table_dir)]
+    df = spark.read.option("basePath", table_dir).parquet(*parts)
+    newest = df.groupBy("load_id").agg(F.max("v").alias("v"))
+    kept = df.join(newest, ["load_id", "v"], "left_semi")
+    return kept.select(*[F.col(c).cast("date") if c == "snapshot_date" else F.col(c)
+                         for c in HISTORY_COLUMNS])
 
 
 WRITE_MARKET_HISTORY_SQL = f"""

@@ -3,7 +3,7 @@
 * coin_clusters: k-means over the four price changes of priced coins. Lloyd iterations
   run as distributed passes until the centres move less than a tolerance.
 * direction_model: logistic regression that predicts whether a coin's price is higher
-  at its next appearance, trained on all staged runs but the newest, and scored on the
+  in the next poll of the whole list, trained on all staged runs but the newest, and scored on the
   newest full-list run.
 """
 
@@ -14,10 +14,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import run_snapshot
 from coinlens.plans.runs import snapshot_of
 from coinlens.plans.views import priced
@@ -39,8 +38,21 @@ def _imputed_features(cols: list[str]):
     ], filled
 
 
+def _fit_until_stable(stages: list, estimator, rows: DataFrame):
+    """Fit a pipeline that ends with ``estimator``, with twice the iterations each time the
+    allowed ones did not suffice."""
+    allowed = 100
+    while True:
+        model = Pipeline(stages=[*stages, estimator.copy().setMaxIter(allowed)]).fit(rows)
+        summary = model.stages[-1].summary
+        taken = summary.numIter if isinstance(estimator, KMeans) else summary.totalIterations
+        if taken < allowed:
+            return model
+        allowed *= 2
+
+
 def coin_clusters_view(market: DataFrame, k: int = 5, seed: int = 42,
-                       max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
+                       tol: float = 1e-6) -> DataFrame:
     """Cluster id per priced coin; a missing change is imputed with its median.
 
     Changes are standardised so that no horizon dominates the distance.
@@ -48,9 +60,9 @@ def coin_clusters_view(market: DataFrame, k: int = 5, seed: int = 42,
     coins = priced(market).select("id", "symbol", "name", *[F.col(c).cast("double")
                                                              for c in CHANGES])
     stages, filled = _imputed_features(CHANGES)
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+    kmeans = KMeans(k=k, seed=seed, tol=tol, featuresCol="features",
                     predictionCol="cluster")
-    model = Pipeline(stages=[*stages, kmeans]).fit(coins)
+    model = _fit_until_stable(stages, kmeans, coins)
     out = model.transform(coins)
     return out.select("id", "symbol", "name", F.col("cluster").cast("bigint"),
                       F.col("price_change_percentage_1h_in_currency").alias("change_1h"),
@@ -68,26 +80,34 @@ FEATURES = [
 ]
 
 
+def _next_full_runs(snap: DataFrame) -> DataFrame:
+    """(load_id, next_load_id): the next poll of the whole list after each run.
+
+    There is one row per run, so a single ordered window over them stays small.
+    """
+    runs = snap.groupBy("load_id").agg(F.max("extracted_at").alias("_t"),
+                                       (F.max("page") >= 1).alias("_full"))
+    later = Window.orderBy("_t", "load_id").rowsBetween(1, Window.unboundedFollowing)
+    following = F.first(F.when(F.col("_full"), F.col("load_id")), ignorenulls=True).over(later)
+    return runs.select("load_id", following.alias("next_load_id"))
+
+
 def direction_examples(batches: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
-    """Priced snapshot rows with features and, where the coin appears again, the label
-    ``up`` (its next price is higher)."""
-    snap = priced(run_snapshot(batches) if snapshot is None else snapshot).where(F.col("current_price") > 0).select(
-        "id", "load_id", "extracted_at", "page", "current_price", "market_cap",
-        "total_volume", "market_cap_rank", *CHANGES)
-    # Next appearance = previous row in reversed time; buckets then run backwards too.
-    rev = snap.withColumn("_neg_t", -F.unix_micros("extracted_at")).withColumn(
-        "_neg_l", -F.col("load_id"))
-    seq = with_previous(rev, ["id"], ["_neg_t", "_neg_l"], ["current_price"],
-                        -F.floor(F.unix_micros("extracted_at") / 3_600_000_000))
+    """Priced snapshot rows with features and the label ``up``: whether the coin's price is
+    higher in the next poll of the whole list, NULL where that one has no price for it."""
+    snap = priced(run_snapshot(batches) if snapshot is None else snapshot).where(
+        F.col("current_price") > 0)
+    after = snap.select("id", F.col("load_id").alias("next_load_id"),
+                        F.col("current_price").alias("next_price"))
+    seq = (snap.join(_next_full_runs(snap), "load_id")
+           .join(after, ["id", "next_load_id"], "left"))
     return seq.select(
         "id", "load_id", "extracted_at", "page", *CHANGES,
         F.log10(F.when(F.col("market_cap") > 0, F.col("market_cap"))).alias("log_market_cap"),
         F.try_divide(F.col("total_volume"), F.nullif(F.col("market_cap"), F.lit(0.0)))
         .alias("volume_to_cap"),
         F.col("market_cap_rank").cast("double").alias("market_cap_rank"),
-        F.when(F.col("prev_current_price").isNotNull(),
-               (F.col("prev_current_price") > F.col("current_price")).cast("double"))
-        .alias("up"))
+        (F.col("next_price") > F.col("current_price")).cast("double").alias("up"))
 
 
 def direction_model_view(batches: DataFrame, workspace: str | None = None,
@@ -115,8 +135,8 @@ def direction_model_view(batches: DataFrame, workspace: str | None = None,
     train = labelled.join(F.broadcast(last_labelled.select("load_id")), "load_id",
                           "left_anti")
     stages, _ = _imputed_features(FEATURES)
-    lr = LogisticRegression(featuresCol="features", labelCol="up", maxIter=100, regParam=0.01)
-    model = Pipeline(stages=[*stages, lr]).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="up", regParam=0.01)
+    model = _fit_until_stable(stages, lr, train)
     hold = model.transform(held_out).agg(
         F.avg((F.col("prediction") == F.col("up")).cast("double")).alias("holdout_accuracy"))
     out = model.transform(scored).select(

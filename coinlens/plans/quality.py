@@ -114,7 +114,9 @@ def view_health_of(spark: SparkSession, frames: dict[str, DataFrame],
     rows = []
     for name, df in frames.items():
         try:
-            n = df.count()
+            # The hash makes Spark compute every column, which a bare count would skip.
+            whole = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+            n = df.select(whole.alias("row")).agg(F.count(F.lit(1)), F.max("row")).first()[0]
         except Exception as exc:  # a view that cannot be computed is reported, not raised
             log.warning("view %s could not be counted: %s", name, exc)
             rows.append((name, None, "error"))

@@ -16,12 +16,10 @@ from coinlens.functions.time import ISO8601_PATTERN, parse_iso8601
 from coinlens.operators.quantiles import exact_percentile_by
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import run_snapshot
-from coinlens.operators.storage import input_signature, materialize
 from coinlens.operators.topk import top_performers_by_group
 from coinlens.plans.views import MAX_RANK, ROUND2_SQL, market_stats, priced
 from coinlens.schemas import BATCH_COLUMNS
-from coinlens.session import shared_root
-from coinlens.sources.tables import read_table, table_path
+from coinlens.sources.tables import read_table
 
 QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
 
@@ -46,15 +44,8 @@ def _snap(batches: DataFrame, snapshot: DataFrame | None) -> DataFrame:
 
 
 def snapshot_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run snapshot of a data folder's staged rows, computed once per input.
-
-    Choosing each run's last row per coin shuffles whole rows, so the result is written
-    below the shared folder, keyed by a digest of the input files, and every per-run
-    query reads it back with only the columns it needs.
-    """
-    key = input_signature(spark, table_path(data_dir, "market_batches"))
-    target = f"{shared_root(spark)}/coinlens/run_snapshots/{key}"
-    return materialize(run_snapshot(read_table(spark, data_dir, "market_batches")), target)
+    """The run snapshot of a data folder's staged rows."""
+    return run_snapshot(read_table(spark, data_dir, "market_batches"))
 
 
 # ---------------------------------------------------------------- overview per run

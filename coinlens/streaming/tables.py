@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinlens.operators.dedupe import fingerprint
 from coinlens.operators.merge import to_stored_rows
 from coinlens.operators.snapshot import BATCH_ORDER, last_by
 from coinlens.operators.storage import (
@@ -13,6 +14,7 @@ from coinlens.operators.storage import (
 )
 from coinlens.plans.coins import ohlc
 from coinlens.plans.loads import read_appended
+from coinlens.plans.views import current_trending
 from coinlens.schemas import GLOBAL_COLUMNS, STORED_COLUMNS, TRENDING_COLUMNS
 from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
@@ -91,35 +93,29 @@ def stream_global_append(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trending replace
 
 def trending_latest_batch(table_dir: str):
-    """foreachBatch handler: keep the list of the run whose latest row is latest.
+    """foreachBatch handler: keep the rows of every run, each batch in a folder of its own.
 
-    Candidates are the stored list and the batch's lists; rows of one run arriving in
-    several batches are united, so the run's latest row is judged on all of them. An
-    older list arriving late loses.
+    A run's rows can arrive in several batches, before or after those of newer runs, so which
+    list is the newest is decided on reading.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _applied(spark, table_dir, batch_id):
-            return
-        cands = batch.select("load_id", *TRENDING_COLUMNS)
-        current = read_version(spark, table_dir)
-        if current is not None:
-            cands = cands.unionByName(current)
-        runs = cands.groupBy("load_id").agg(F.max("extracted_at").alias("_mx"))
-        newest = runs.orderBy(F.col("_mx").desc(), F.col("load_id").desc()).limit(1)
-        table = (cands.join(F.broadcast(newest.select("load_id")), "load_id", "left_semi")
-                 .dropDuplicates())
-        write_version(table, table_dir, version=batch_id + 1)
+        (batch.select("load_id", *TRENDING_COLUMNS).dropDuplicates()
+         .write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}"))
     return apply
 
 
+def read_latest_trending(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The list of the run whose latest row is latest."""
+    return current_trending(spark.read.parquet(table_dir).drop("batch_id"))
+
+
 def stream_trending_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "stream_trending_latest")
     table_dir = f"{work}/trending_coins"
     writer = table_stream(spark, data_dir, "trending_batches").writeStream \
         .foreachBatch(trending_latest_batch(table_dir))
     run_to_end(writer, f"{work}/checkpoints/trending_coins")
-    return read_version(spark, table_dir).select(*TRENDING_COLUMNS)
+    return read_latest_trending(spark, table_dir).select(*TRENDING_COLUMNS)
 
 
 # ---------------------------------------------------------------- hourly OHLC
@@ -144,7 +140,7 @@ def ohlc_batch(history_dir: str, ohlc_dir: str):
         rows = (batch.where(F.col("id").isNotNull() & F.col("current_price").isNotNull())
                 .dropDuplicates()
                 .withColumn("hour_key", _hour_key())
-                .withColumn("_h", F.sha2(F.to_json(F.struct(*batch.columns)), 256)))
+                .withColumn("_h", F.concat_ws(" ", *fingerprint(batch))))
         keys = [r["hour_key"] for r in rows.select("hour_key").distinct().collect()]
         if not keys:
             return

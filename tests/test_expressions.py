@@ -127,3 +127,25 @@ def test_round2_matches_decimal_model_on_many_values(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(round2("x")).collect()]
     assert got == [_round2_model(v) for v in values]
+
+
+def test_every_iso_8601_form_of_an_instant_parses(spark):
+    noon = dt.datetime(2024, 1, 1, 12)
+    forms = {
+        "2024-01-01T12:00Z": noon, "2024-01-01T14:00:00+0200": noon, "2024-01-01T14:00:00+02": noon,
+        "20240101T120000Z": noon, "20240101T1200Z": noon, "2024-01-01T12:00:00,5Z":
+        noon.replace(microsecond=500_000), "2024-01-01T12:00": None, "2024-1-1T12:00Z": None,
+        "2024-13-01T12:00Z": None, "202401-01T12:00Z": None, "N/A": None, "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in forms], "t string").select(
+        "t", F.date_format(parse_iso8601("t"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("at")).collect()
+    assert {r["t"]: r["at"] for r in rows} == {
+        t: at and at.strftime("%Y-%m-%d %H:%M:%S.%f") for t, at in forms.items()}
+
+
+def test_rounding_has_no_upper_limit(spark):
+    values = [1e21, -1e300, float("nan"), float("inf"), 123456789012345.678, None]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select(round2("x")).collect()
+    got = [r[0] for r in rows]
+    assert got[:2] == [1e21, -1e300] and got[2] != got[2]
+    assert got[3:] == [float("inf"), 123456789012346.0, None]

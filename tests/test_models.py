@@ -97,6 +97,7 @@ def test_widen_adds_new_fields_as_null_columns(spark):
     first = normalize(objects.where("load_id = 1"))
     second = normalize(objects.where("load_id = 2"))
     out = widen(first, second)
-    assert out.columns == ["load_id", "page", "position", "id", "extra__a"]
+    assert out.columns == ["load_id", "page", "position", "id", "roi__times", "roi__currency",
+                           "roi__percentage", "extra__a"]
     got = {r["id"]: r["extra__a"] for r in out.collect()}
     assert got == {"a": None, "b": None, "c": 1.5}

@@ -3,6 +3,8 @@ rows split over many files and arriving out of order."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from coinlens.operators.merge import merge_batches
@@ -18,7 +20,7 @@ from coinlens.streaming.refresh import read_summary, start_refresh_stream
 from coinlens.streaming.source import run_to_end, table_stream
 from coinlens.streaming.tables import (
     BATCH_ORDER_TYPE, ORDER, global_append_batch, market_merge_batch, ohlc_batch,
-    read_ohlc, stream_market_merge_into, trending_latest_batch,
+    read_latest_trending, read_ohlc, stream_market_merge_into, trending_latest_batch,
 )
 from tests.conftest import data_dir
 
@@ -163,10 +165,35 @@ def test_trending_stream_ignores_late_older_lists(spark):
     writer = table_stream(spark, f"{work}/in", "trending_batches", 3).writeStream \
         .foreachBatch(trending_latest_batch(f"{work}/trending_coins"))
     run_to_end(writer, f"{work}/checkpoint")
-    got = read_version(spark, f"{work}/trending_coins").select(*TRENDING_COLUMNS)
+    got = read_latest_trending(spark, f"{work}/trending_coins").select(*TRENDING_COLUMNS)
     assert _rows(got) == _rows(current_trending(trending))
 
 
+def test_trending_run_split_around_a_newer_one_is_complete(spark):
+    trending = read_table(spark, data_dir("sf0.001"), "trending_batches").limit(3).collect()
+    stamp = dt.datetime(2024, 3, 4, 12)
+    early, other, late = (r.asDict() for r in trending)
+    early |= {"load_id": 1, "rank": 1, "extracted_at": stamp}
+    other |= {"load_id": 2, "rank": 1, "extracted_at": stamp + dt.timedelta(minutes=1)}
+    late |= {"load_id": 1, "rank": 2, "extracted_at": stamp + dt.timedelta(minutes=2)}
+    schema = read_table(spark, data_dir("sf0.001"), "trending_batches").schema
+    folder = f"{new_workspace(spark, 'test_split_trending')}/trending_coins"
+    apply = trending_latest_batch(folder)
+    for batch_id, row in enumerate([early, other, late]):
+        apply(spark.createDataFrame([row], schema), batch_id)
+    assert {r["rank"] for r in read_latest_trending(spark, folder).collect()} == {1, 2}
+
+
+def test_ohlc_counts_rows_a_fraction_of_a_millisecond_apart(spark):
+    batches = read_table(spark, data_dir("sf0.001"), "market_batches")
+    row = batches.where("id is not null and current_price is not null").first().asDict()
+    stamp = dt.datetime(2024, 3, 4, 12, 0, 0, 100)
+    rows = [row | {"extracted_at": stamp}, row | {"extracted_at": stamp + dt.timedelta(microseconds=800)}]
+    work = new_workspace(spark, "test_ohlc_micros")
+    ohlc_batch(f"{work}/history", f"{work}/ohlc")(spark.createDataFrame(rows, batches.schema), 0)
+    assert [r["samples"] for r in read_ohlc(spark, f"{work}/ohlc").collect()] == [2]
+
+
 def test_refresh_stream_loads_runs_split_over_micro_batches(spark):
     d = data_dir("sf0.01")
     stored = read_table(spark, d, "market_current")
