@@ -18,26 +18,29 @@ CHANGE_24H = "price_change_percentage_24h"
 CHANGE_7D = "price_change_percentage_7d_in_currency"
 
 
-def _orderings() -> list[tuple[str, Column]]:
-    # (category, sort key): gainers descending with NULLs first, losers ascending with
+def _orderings() -> list[tuple[str, str, Column]]:
+    # (category, change, sort key): gainers descending with NULLs first, losers ascending with
     # NULLs last, as a NULL-last-ascending database sorts them.
     return [
-        (CATEGORIES[0], F.col(CHANGE_24H).desc_nulls_first()),
-        (CATEGORIES[1], F.col(CHANGE_24H).asc_nulls_last()),
-        (CATEGORIES[2], F.col(CHANGE_7D).desc_nulls_first()),
-        (CATEGORIES[3], F.col(CHANGE_7D).asc_nulls_last()),
+        (CATEGORIES[0], CHANGE_24H, F.col(CHANGE_24H).desc_nulls_first()),
+        (CATEGORIES[1], CHANGE_24H, F.col(CHANGE_24H).asc_nulls_last()),
+        (CATEGORIES[2], CHANGE_7D, F.col(CHANGE_7D).desc_nulls_first()),
+        (CATEGORIES[3], CHANGE_7D, F.col(CHANGE_7D).asc_nulls_last()),
     ]
 
 
-def top_performers(candidates: DataFrame, top_n: int = 10) -> DataFrame:
+def top_performers(candidates: DataFrame, top_n: int = 10,
+                   skip_null_changes: bool = False) -> DataFrame:
     """Candidates listed by any numbering, with performance_category and category_rank.
 
     Ties are broken by id ascending. Later categories are not refilled when a coin
-    already took an earlier one.
+    already took an earlier one. With ``skip_null_changes`` a coin takes no place by a
+    change that is not known.
     """
     branches = []
-    for priority, (category, key) in enumerate(_orderings()):
-        top = candidates.orderBy(key, F.col("id").asc()).limit(top_n)
+    for priority, (category, change, key) in enumerate(_orderings()):
+        known = candidates.where(F.col(change).isNotNull()) if skip_null_changes else candidates
+        top = known.orderBy(key, F.col("id").asc()).limit(top_n)
         numbered = top.withColumn(
             "category_rank",
             F.row_number().over(Window.orderBy(key, F.col("id").asc())).cast("bigint"))
@@ -56,7 +59,7 @@ def top_performers_by_group(candidates: DataFrame, group: str, top_n: int = 10)
     """top_performers computed independently within each ``group`` value."""
     ranked = candidates
     names = []
-    for i, (_, key) in enumerate(_orderings()):
+    for i, (_, _, key) in enumerate(_orderings()):
         w = Window.partitionBy(group).orderBy(key, F.col("id").asc())
         name = f"_r{i}"
         ranked = ranked.withColumn(name, F.row_number().over(w))

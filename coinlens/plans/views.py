@@ -16,6 +16,7 @@ from coinlens.functions import (
 )
 from coinlens.operators.quantiles import exact_percentile_by
 from coinlens.operators.topk import global_row_number, top_performers
+from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
 
 MAX_RANK = 250  # the feed's first page: coins ranked 1..250 by market cap
@@ -29,8 +30,6 @@ SUMMARY_COLUMNS = [
     "atl_change_percentage", "atl_date", "last_updated",
 ]
 
-VIEW_REGISTRY = "coinlens_views"
-
 # View descriptions, in publication order.
 VIEW_DESCRIPTIONS = {
     "crypto_market_summary":
@@ -139,15 +138,15 @@ def performer_candidates(market: DataFrame, max_rank: int = MAX_RANK) -> DataFra
     return priced(market).where(F.col("market_cap_rank") <= max_rank)
 
 
-def top_performers_view(market: DataFrame, top_n: int = 10,
-                        max_rank: int = MAX_RANK) -> DataFrame:
+def top_performers_view(market: DataFrame, top_n: int = 10, max_rank: int = MAX_RANK,
+                        skip_null_changes: bool = False) -> DataFrame:
     """Ten best and worst by 24h and 7d change, each coin once under its first label."""
     cands = performer_candidates(market, max_rank).select(
         "id", "symbol", "name", "current_price", "market_cap", "market_cap_rank",
         "price_change_percentage_1h_in_currency", "price_change_percentage_24h",
         "price_change_percentage_7d_in_currency", "price_change_percentage_30d_in_currency",
         "total_volume", "last_updated")
-    picked = top_performers(cands, top_n)
+    picked = top_performers(cands, top_n, skip_null_changes)
     return picked.orderBy("category_rank", "id").select(
         "id", "symbol", "name", "current_price", "market_cap", "market_cap_rank",
         round2("price_change_percentage_1h_in_currency").alias("change_1h_pct"),
@@ -464,22 +463,23 @@ def view_frames(market: DataFrame, trending: DataFrame,
 
 
 def publish(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    """Replace each view of the same name and record its description.
+    """Replace the catalog view of each name, with its description as the view's comment.
 
-    Views are session views over the plans, replaced on every call, so repeating is
-    safe. Spark keeps no comment on session views, so descriptions are published beside
-    them in the ``coinlens_views`` registry view (view_name, description,
-    column_count), which is also returned.
+    What a view shows is written to the shared folder first, and the view then reads it in the
+    promised order. Other sessions can query the views, and with a lasting catalog so can later
+    jobs. Returns view_name, description and column_count.
     """
+    folder = new_workspace(spark, "views")
     rows = []
     for name, df in frames.items():
-        session = df.sparkSession
-        df.createOrReplaceTempView(name)
-        rows.append((name, VIEW_DESCRIPTIONS[name], len(session.table(name).columns)))
-    registry = spark.createDataFrame(rows, "view_name string, description string, "
-                                           "column_count bigint")
-    registry.createOrReplaceTempView(VIEW_REGISTRY)
-    return registry
+        (df.withColumn("_row", F.monotonically_increasing_id())
+         .write.parquet(f"{folder}/{name}"))
+        spark.catalog.dropTempView(name)  # it would hide the catalog view in this session
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{VIEW_DESCRIPTIONS[name]}' AS "
+                  f"SELECT {', '.join(df.columns)} FROM parquet.`{folder}/{name}` ORDER BY _row")
+        rows.append((name, VIEW_DESCRIPTIONS[name], len(df.columns)))
+    return spark.createDataFrame(rows, "view_name string, description string, "
+                                       "column_count bigint")
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from coinlens.plans.loads import read_appended
 from coinlens.plans.views import current_trending
 from coinlens.schemas import STORED_COLUMNS, TRENDING_COLUMNS
 from coinlens.session import new_workspace
+from coinlens.sources.payloads import checked_responses, run_verdicts
 from coinlens.sources.tables import read_table
 from coinlens.streaming.refresh import read_summary, start_refresh_stream
 from coinlens.streaming.source import run_to_end, table_stream
@@ -217,3 +218,34 @@ def test_refresh_stream_loads_runs_split_over_micro_batches(spark):
     assert _rows(ds.market()) == _rows(batch_ds.market())
     assert _rows(ds.trending()) == _rows(batch_ds.trending())
     assert _rows(ds.global_stats()) == _rows(batch_ds.global_stats())
+
+
+def test_refresh_stream_undoes_what_late_responses_refute(spark):
+    d = data_dir("sf0.01")
+    stored = read_table(spark, d, "market_current")
+    payloads = read_table(spark, d, "api_payloads")
+    accepted = [r["load_id"] for r in run_verdicts(checked_responses(payloads))
+                .where("reason is null").orderBy("first_fetched_at").collect()]
+    newest = payloads.where(F.col("load_id") == accepted[-1]).limit(1)
+    # A made-up failed response of the newest run, and the first response of another run, come last.
+    failed = newest.withColumn("endpoint", F.lit("coins/markets")).withColumn("page", F.lit(99).cast("bigint")) \
+        .withColumn("status", F.lit(504).cast("bigint")).withColumn("body", F.lit(None).cast("string"))
+    first = payloads.where(F.col("load_id") == accepted[0])
+    began = first.agg(F.min("fetched_at")).first()[0]
+    work = new_workspace(spark, "test_stream_undo")
+    parts = [payloads.where(F.col("load_id") != accepted[0]),
+             first.where(F.col("fetched_at") > began), first.where(F.col("fetched_at") == began), failed]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{work}/staging/u{i}")
+        _land(spark, f"{work}/staging/u{i}", f"{work}/in/api_payloads.parquet")
+        start_refresh_stream(spark, f"{work}/in", stored, work)
+    batch_work = new_workspace(spark, "test_undo_batch")
+    batch_ds = MarketDataset(spark, f"{batch_work}/dataset")
+    batch_ds.initialise(stored)
+    want = ingest(payloads.unionByName(failed), batch_ds, f"{batch_work}/staging")
+    ds = MarketDataset(spark, f"{work}/dataset")
+    assert _rows(read_summary(spark, work)) == _rows(want)
+    assert accepted[-1] not in {r["load_id"] for r in read_summary(spark, work).collect()}
+    assert _rows(ds.market()) == _rows(batch_ds.market())
+    assert _rows(ds.trending()) == _rows(batch_ds.trending())
+    assert _rows(ds.global_stats()) == _rows(batch_ds.global_stats())
