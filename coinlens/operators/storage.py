@@ -24,19 +24,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Completed version numbers of a table, ascending."""
-    fs, hpath, jvm = _fs(spark, table_dir)
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling process wrote itself."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
+def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of the subfolders named ``prefix`` and a number, ascending."""
+    fs, hpath, _ = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
-    done = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                done.append(int(name[2:]))
-    return sorted(done)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Completed version numbers of a table, ascending."""
+    return [v for v in numbered(spark, table_dir, "v=")
+            if exists(spark, f"{version_path(table_dir, v)}/_SUCCESS")]
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:

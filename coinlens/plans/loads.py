@@ -11,10 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlens.functions.time import ISO8601_PATTERN, parse_iso8601
+from coinlens.functions.time import ISO8601_PATTERN, hour_start, parse_iso8601
 from coinlens.operators.merge import merge_batches
+from coinlens.operators.snapshot import BATCH_ORDER
 from coinlens.operators.storage import (
-    latest_version, read_version, version_path, versions, write_partitions, write_version,
+    latest_version, numbered, read_version, remove, version_path, versions, write_partitions,
+    write_version,
 )
 from coinlens.plans.global_stats import global_history
 from coinlens.plans.views import current_trending
@@ -124,27 +126,76 @@ def history_rows(batches: DataFrame) -> DataFrame:
         F.to_date("extracted_at").alias("snapshot_date"))
 
 
+# History parts written by this process, which it may remove once they are superseded.
+_written_parts: set[str] = set()
+
+
+def _generation(spark: SparkSession, table_dir: str) -> int:
+    """The newest generation of a history that holds a complete part."""
+    complete = [g for g in numbered(spark, table_dir, "g=") if versions(spark, f"{table_dir}/g={g}")]
+    return complete[-1] if complete else 0
+
+
+def _write_part(rows: DataFrame, part: str) -> None:
+    # Rebalancing gives a day few files, and splits it over tasks when it is large.
+    (rows.hint("rebalance", F.col("snapshot_date")).write.mode("overwrite")
+     .partitionBy("snapshot_date").parquet(part))
+    _written_parts.add(part)
+
+
 def write_history(rows: DataFrame, table_dir: str) -> None:
     """Add ``rows`` to a day-partitioned history, as one more complete part of it.
 
     Of each load, readers take the rows of its latest part, so a load that is delivered again
     replaces all it had before, also on days it no longer has rows for.
     """
-    latest = latest_version(rows.sparkSession, table_dir)
-    part = version_path(table_dir, 0 if latest is None else latest + 1)
-    (rows.repartition("snapshot_date").write.mode("overwrite").partitionBy("snapshot_date")
-     .parquet(part))
+    spark = rows.sparkSession
+    folder = f"{table_dir}/g={_generation(spark, table_dir)}"
+    latest = latest_version(spark, folder)
+    _write_part(rows, version_path(folder, 0 if latest is None else latest + 1))
 
 
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    parts = [version_path(table_dir, v) for v in versions(spark, table_dir)]
-    df = spark.read.option("basePath", table_dir).parquet(*parts)
+    folder = f"{table_dir}/g={_generation(spark, table_dir)}"
+    parts = [version_path(folder, v) for v in versions(spark, folder)]
+    df = spark.read.option("basePath", folder).parquet(*parts)
     newest = df.groupBy("load_id").agg(F.max("v").alias("v"))
     kept = df.join(newest, ["load_id", "v"], "left_semi")
     return kept.select(*[F.col(c).cast("date") if c == "snapshot_date" else F.col(c)
                          for c in HISTORY_COLUMNS])
 
 
+def thinned(history: DataFrame, cutoff: str) -> DataFrame:
+    """All rows from ``cutoff`` (UTC) on, and before it each coin's last row per hour.
+
+    Rows that tie for last all stay; older rows without an id go. The last places come from a
+    partial aggregate and are joined by place, so no coin or hour gathers in one task.
+    """
+    recent = F.col("extracted_at") >= F.to_timestamp(F.lit(f"{cutoff}+00:00"))
+    last = (history.where(~recent & F.col("id").isNotNull())
+            .groupBy("id", hour_start("extracted_at").alias("hour"))
+            .agg(F.max(F.struct(*BATCH_ORDER)).alias("last")).select("id", "last.*"))
+    older = history.where(~recent).join(last, ["id", *BATCH_ORDER], "left_semi")
+    return history.where(recent).unionByName(older.select(*history.columns))
+
+
+def thin_history(spark: SparkSession, table_dir: str, cutoff: str) -> None:
+    """Replace a stored history by its thinned rows.
+
+    They form a new generation, which readers see once it is complete. The parts it supersedes
+    are then removed if this process wrote them. Those of earlier jobs stay in the older ``g=``
+    folders, for the storage's own retention rules to remove.
+    """
+    generation = _generation(spark, table_dir)
+    old = f"{table_dir}/g={generation}"
+    superseded = [version_path(old, v) for v in versions(spark, old)]
+    _write_part(thinned(read_history(spark, table_dir), cutoff),
+                version_path(f"{table_dir}/g={generation + 1}", 0))
+    for part in _written_parts.intersection(superseded):
+        remove(spark, part)
+        _written_parts.discard(part)
+
+
 WRITE_MARKET_HISTORY_SQL = f"""
 SELECT *, CASE WHEN regexp_matches(last_updated, '{ISO8601_PATTERN}')
                THEN CAST(last_updated AS TIMESTAMPTZ) END AS last_updated_dt,
@@ -157,3 +208,22 @@ def write_market_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{new_workspace(spark, 'write_market_history')}/market_history"
     write_history(history_rows(read_table(spark, data_dir, "market_batches")), table)
     return read_history(spark, table)
+
+
+THIN_MARKET_HISTORY_SQL = f"""
+WITH h AS ({WRITE_MARKET_HISTORY_SQL}),
+cut AS (SELECT TIMESTAMPTZ '2024-03-04 18:00:00+00' AS t)
+SELECT h.* FROM h, cut WHERE extracted_at >= t
+UNION ALL
+SELECT * FROM (SELECT h.* FROM h, cut WHERE extracted_at < t AND id IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY id, date_trunc('hour', extracted_at)
+    ORDER BY extracted_at DESC, load_id DESC, page DESC, position DESC) = 1)
+"""
+
+
+def thin_market_history(spark: SparkSession, data_dir: str,
+                        cutoff: str = "2024-03-04 18:00:00") -> DataFrame:
+    table = f"{new_workspace(spark, 'thin_market_history')}/market_history"
+    write_history(history_rows(read_table(spark, data_dir, "market_batches")), table)
+    thin_history(spark, table, cutoff)
+    return read_history(spark, table)
