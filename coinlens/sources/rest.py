@@ -12,11 +12,14 @@ Options:
   per_page        coins per market page (default 250)
   vs_currency     quote currency (default usd)
   timeout         seconds per request (default 30)
+  retries         further attempts after a failure that may pass (default 3)
+  retry_wait      seconds before the first of them, doubled each time (default 10)
   load_id         run id to stamp on every row (default: the fetch start in ms)
 """
 
 from __future__ import annotations
 
+import logging
 import time
 import urllib.error
 import urllib.parse
@@ -26,6 +29,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from coinlens.schemas import GLOBAL_ENDPOINT, MARKETS_ENDPOINT, TRENDING_ENDPOINT
 
+log = logging.getLogger(__name__)
+
 SCHEMA = ("load_id bigint, endpoint string, page bigint, fetched_at timestamp, "
           "status bigint, body string")
 
@@ -65,10 +70,22 @@ def fetch(url: str, timeout: float) -> tuple[int, str | None]:
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", "replace") if err.fp is not None else None
         return err.code, body or None
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except OSError as err:  # no response at all: refused, unreachable or timed out
+        log.warning("no response from %s: %s", url, err)
         return 504, None
 
 
+def fetch_patiently(url: str, timeout: float, retries: int, wait: float) -> tuple[int, str | None]:
+    """Fetch, and after a refusal for haste (429) or a server failure wait and try again."""
+    status, body = fetch(url, timeout)
+    for attempt in range(retries):
+        if status != 429 and status < 500:
+            break
+        time.sleep(wait * 2 ** attempt)
+        status, body = fetch(url, timeout)
+    return status, body
+
+
 class MarketApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -84,7 +101,9 @@ class MarketApiReader(DataSourceReader):
         url = request_url(self.options["base_url"], partition.endpoint, partition.page,
                           self.options)
         fetched_at = dt.datetime.now(dt.timezone.utc)
-        status, body = fetch(url, float(self.options.get("timeout", "30")))
+        status, body = fetch_patiently(url, float(self.options.get("timeout", "30")),
+                                       int(self.options.get("retries", "3")),
+                                       float(self.options.get("retry_wait", "10")))
         yield (self.load_id, partition.endpoint, partition.page, fetched_at, status, body)
 
 
