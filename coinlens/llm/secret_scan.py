@@ -74,6 +74,8 @@ def _spans(contents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
     found = contents.select("blob", F.explode(F.array_compact(F.array(*map(matches, rules))))
                             .alias("m")).select("blob", "m.*")
+    # A repeated row would bring its matches again and move the places of all that follow.
+    found = found.dropDuplicates(["blob", "rule"])
     each = found.select("blob", "rule", F.posexplode(F.arrays_zip("gaps", "lengths", "holds"))
                         .alias("at", "m")).where("m.lengths is not null")
     so_far = Window.partitionBy("blob", "rule").orderBy("at").rowsBetween(
