@@ -165,8 +165,9 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     sorted as strings) for every document; and text_hash, which tells rows of one id apart."""
     looked_for = staged(windows(items), "benchmark-windows")
     blocks = max(1, -(-looked_for.count() // BLOCK_WINDOWS))
+    # Rows are named by what they hold, which stays the same however often the corpus is read.
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"),
-                       F.monotonically_increasing_id().alias("row"))
+                       F.xxhash64(F.isnull("doc_id"), "doc_id", "text").alias("row"))
     parts = [_occurrences(rows, looked_for.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == i))
              for i in range(blocks)]
     counted = parts[0][0].select("row", "doc_id", "text_hash", "n_words")
