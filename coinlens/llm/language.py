@@ -24,7 +24,8 @@ from coinlens.llm.text import utf8
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
-# Texts learned from, per language: a sample by hash, so that rare languages count fully.
+# Different texts learned from, per language: a sample by hash, so that rare languages count
+# fully and a text with very many copies counts once.
 SAMPLE = 10_000
 # Language codes are few; more than this many (20 MB of profiles) is a sign of a wrong column.
 MOST_LANGUAGES = 5_000
@@ -85,7 +86,8 @@ def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     sizes = labelled.sparkSession.createDataFrame(
         [(r["lang"], SAMPLE / r["count"]) for r in sizes], "lang string, share double")
     chance = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    sample = labelled.join(F.broadcast(sizes), "lang").where(chance < F.col("share"))
+    sample = (labelled.join(F.broadcast(sizes), "lang").where(chance < F.col("share"))
+              .select("lang", "text").distinct())
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
