@@ -1,77 +1,52 @@
-"""Exact interpolated percentiles without gathering a group into one task.
+"""Exact interpolated percentiles of a whole table in two reads.
 
-Spark's exact ``percentile`` merges every distinct value of a group in one task. Here a
-quantile sketch first brackets the wanted ranks: ``percentile_approx`` with accuracy A
-returns values whose rank is within n / A of the target, so the values between the
-sketch's answers at q - 3/A and q + 3/A (about 6n / A rows per group) must contain the
-exact order statistics. Only that window is sorted, and the count of smaller values
-gives its offset. Groups whose window would miss (never expected) fall back to the exact
-aggregate on their own rows, so the answer is always exact.
+Spark's exact ``percentile`` merges every distinct value of a group in one task. That suits
+groups of bounded size, but not a whole table. Here a quantile sketch, computed beside the
+other aggregates, first brackets the wanted rank: ``percentile_approx`` with accuracy A is off
+by n / A ranks at most. The second read counts the rows on either side of the bracket and those
+of each value inside it, so neither the bulk of the table nor many equal values meet in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentile_by(df: DataFrame, value: str, groups: Sequence[str], q: float = 0.5,
-                        accuracy: int = 100_000, name: str = "percentile",
-                        few_groups: bool = False) -> DataFrame:
-    """Per group, the interpolated ``q`` percentile of the non-NULL ``value``s.
+def agg_with_percentile(df: DataFrame, aggregates: Sequence[Column], value: str, q: float = 0.5,
+                        accuracy: int = 100_000, name: str = "percentile") -> DataFrame:
+    """One row: ``aggregates`` over ``df``, and the ``q`` percentile of the non-NULL ``value``s.
 
-    Matches ``percentile(value, q)``: position q * (n - 1) in ascending order, linear
-    between its neighbours. Groups without a non-NULL value get no row. With
-    ``few_groups`` (e.g. a single group) the per-group bounds, one row per group, are
-    broadcast, so rows are never shuffled onto a group key.
+    Equals ``percentile(value, q)``: position q * (n - 1) in ascending order, linear between
+    its neighbours; NULL without values.
     """
-    groups = list(groups)
-    eps = 3.0 / accuracy
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double")
-                                                     .alias("_v"))
-    bounds = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, q - eps), min(1.0, q + eps)], accuracy)
-        .alias("_b"))
-    bounds = bounds.select(
-        *groups, "_n",
-        (F.lit(q) * (F.col("_n") - 1)).alias("_pos"),
-        F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    bounds = (bounds.withColumn("_k1", F.floor("_pos").cast("long"))
-              .withColumn("_k2", F.ceil("_pos").cast("long")))
-
-    # One row per group, joined back on the group keys.
-    per_group = F.broadcast if few_groups else (lambda d: d)
-    tagged = vals.join(per_group(bounds), groups)
-    below = tagged.groupBy(*groups).agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"))
-    window = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    ranked = (window.join(per_group(below), groups)
-              .withColumn("_r", F.row_number().over(
-                  Window.partitionBy(*groups).orderBy("_v")) - 1 + F.col("_below")))
-    picked = ranked.where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
-    fast = picked.groupBy(*groups).agg(
-        F.max(F.when(F.col("_r") == F.col("_k1"), F.col("_v"))).alias("_v1"),
-        F.max(F.when(F.col("_r") == F.col("_k2"), F.col("_v"))).alias("_v2"),
-        F.first("_pos").alias("_pos"), F.first("_k1").alias("_k1"),
-        F.max(F.col("_below") <= F.col("_k1")).alias("_ok_lo"),
-        F.max(F.col("_upto") > F.col("_k2")).alias("_ok_hi"))
-    ok = fast.where(F.col("_ok_lo") & F.col("_ok_hi") & F.col("_v1").isNotNull()
-                    & F.col("_v2").isNotNull())
-    exact = ok.select(*groups, (F.col("_v1") + (F.col("_pos") - F.col("_k1"))
-                                * (F.col("_v2") - F.col("_v1"))).alias(name))
-    missed = bounds.select(*groups).join(ok.select(*groups), groups, "left_anti")
-    slow = (vals.join(missed, groups, "left_semi").groupBy(*groups)
-            .agg(F.percentile("_v", q).alias(name)))
-    return exact.unionByName(slow)
-
-
-def exact_percentile(df: DataFrame, value: str, q: float = 0.5, accuracy: int = 100_000,
-                     name: str = "percentile") -> DataFrame:
-    """The same over the whole DataFrame: at most one row."""
-    one = df.withColumn("_all", F.lit(1))
-    return exact_percentile_by(one, value, ["_all"], q, accuracy, name,
-                               few_groups=True).drop("_all")
+    reach = 3.0 / accuracy
+    number = F.col(value).cast("double")
+    stats = df.agg(*aggregates, F.count(value).alias("_n"), F.percentile_approx(
+        number, [max(0.0, q - reach), min(1.0, q + reach)], accuracy).alias("_ends"))
+
+    # The added row keeps the aggregates where there are no values.
+    values = df.select(number.alias("_v")).where("_v IS NOT NULL").union(
+        df.sparkSession.range(1).select(F.lit(None).cast("double")))
+    beside = values.crossJoin(F.broadcast(stats.select(F.struct("*").alias("_stats"))))
+    # Rounding can put the wanted rank one beyond the bracket, so the nearest values stay too.
+    side = (F.when(F.col("_v") < F.col("_stats._ends")[0], -1)
+            .when(F.col("_v") > F.col("_stats._ends")[1], 1).otherwise(0))
+    counted = (beside.groupBy(side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_inside"))
+               .agg(F.count("_v").alias("_rows"), F.min("_v").alias("_least"),
+                    F.max("_v").alias("_most"), F.first("_stats").alias("_stats")))
+    counted = counted.select(
+        "_stats", F.when(F.col("_side") < 0, F.col("_most")).otherwise(F.col("_least")).alias("_v"),
+        F.sum("_rows").over(Window.orderBy("_side", "_inside")).alias("_upto"))
+
+    position = F.lit(q) * (F.col("_stats._n") - 1)
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_upto") > rank, F.col("_v")))
+
+    found = counted.agg(F.first("_stats").alias("_stats"), at(F.floor(position)).alias("_v1"),
+                        at(F.ceil(position)).alias("_v2"))
+    between = F.col("_v1") + (position - F.floor(position)) * (F.col("_v2") - F.col("_v1"))
+    return found.select("_stats.*", between.alias(name)).drop("_n", "_ends")

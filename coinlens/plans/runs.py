@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from coinlens.functions import market_tier, price_movement, round2, trend_signal
 from coinlens.functions.time import ISO8601_PATTERN, parse_iso8601
-from coinlens.operators.quantiles import exact_percentile_by
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import run_snapshot
 from coinlens.operators.topk import top_performers_by_group
@@ -447,15 +446,14 @@ def run_latency_report_view(batches: DataFrame, global_batches: DataFrame,
         "_age", (F.unix_micros("extracted_at") - F.unix_micros("_lu")) / 1e6)
     stats = age.groupBy("load_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("stamped_coins"),
+        F.percentile("_age", 0.5).alias("median_staleness_s"),
         F.max("_age").alias("max_staleness_s"),
         F.count_if(F.col("_age") > 3600).cast("bigint").alias("over_hour_coins"),
         F.count_if(F.col("_age") < 0).cast("bigint").alias("future_stamped_coins"))
-    median = exact_percentile_by(age, "_age", ["load_id"], 0.5, name="median_staleness_s")
     glob = global_batches.dropDuplicates().select(
         "load_id", (F.unix_seconds("extracted_at") - F.col("updated_at")).alias("global_lag_s"))
     runs = batches.select("load_id").distinct()
-    out = (runs.join(stats, "load_id", "left").join(median, "load_id", "left")
-           .join(glob, "load_id", "left"))
+    out = runs.join(stats, "load_id", "left").join(glob, "load_id", "left")
     return out.select(
         "load_id", F.coalesce("stamped_coins", F.lit(0)).cast("bigint").alias("stamped_coins"),
         "median_staleness_s", "max_staleness_s",

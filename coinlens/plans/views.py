@@ -14,7 +14,7 @@ from coinlens.functions import (
     market_tier, pct_from_ath, price_movement, round2, trend_signal, utc_wall_time,
     volume_to_mcap_ratio,
 )
-from coinlens.operators.quantiles import exact_percentile_by
+from coinlens.operators.quantiles import agg_with_percentile
 from coinlens.operators.topk import global_row_number, top_performers
 from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
@@ -284,10 +284,9 @@ LIMIT 1
 def market_stats(market: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Totals, mean, exact median and breadth of priced coins (per group, if given).
 
-    Counts, sums and the mean are partial aggregates. The exact median comes from
-    ``exact_percentile_by``, which sorts only a narrow window of values per group, so no
-    task gathers a whole group. Without groups the result is always one row, with zero
-    counts and NULL measures when no coin is priced.
+    A group's median is Spark's exact percentile, since groups are single runs. That of the
+    whole table comes from ``agg_with_percentile``. Without groups the result is always one
+    row, with zero counts and NULL measures when no coin is priced.
     """
     chg = F.col("price_change_percentage_24h")
     aggs = [
@@ -301,23 +300,16 @@ def market_stats(market: DataFrame, group: list[str] | None = None) -> DataFrame
     ]
     p = priced(market)
     if group:
-        keys = list(group)
-        stats = p.groupBy(*keys).agg(*aggs)
+        stats = p.groupBy(*group).agg(*aggs, F.percentile(chg, 0.5).alias("_median"))
     else:
-        keys = ["_all"]
-        p = p.withColumn("_all", F.lit(1))
-        stats = p.agg(*aggs).withColumn("_all", F.lit(1))
-    median = exact_percentile_by(p, "price_change_percentage_24h", keys, 0.5,
-                                 name="_median", few_groups=not group)
-    stats = stats.join(median, keys, "left")
-    out = stats.select(
-        *keys, "total_coins", "total_market_cap", "total_volume_24h",
+        stats = agg_with_percentile(p, aggs, "price_change_percentage_24h", name="_median")
+    return stats.select(
+        *(group or []), "total_coins", "total_market_cap", "total_volume_24h",
         "avg_price_change_24h", round2("_median").alias("median_price_change_24h"),
         "coins_up", "coins_down", "_max_extracted_at",
         round2(F.try_divide(F.col("coins_up").cast("double"),
                             F.nullif(F.col("total_coins"), F.lit(0)).cast("double")) * 100)
         .alias("pct_coins_up"))
-    return out if group else out.drop("_all")
 
 
 def market_overview(market: DataFrame, global_stats: DataFrame) -> DataFrame:
@@ -370,9 +362,15 @@ FROM s CROSS JOIN g
 
 
 def market_headline_view(market: DataFrame, global_stats: DataFrame) -> DataFrame:
-    return market_overview(market, global_stats).select(
-        "total_coins", "total_market_cap", "btc_dominance_pct", "eth_dominance_pct",
-        "market_data_updated")
+    """The overview's totals and dominance alone, which need no median."""
+    stats = priced(market).agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_coins"),
+        F.sum("market_cap").alias("total_market_cap"),
+        F.max("extracted_at").alias("_max_extracted_at"))
+    return stats.crossJoin(F.broadcast(latest_global_row(global_stats))).select(
+        "total_coins", "total_market_cap", round2("btc_dominance").alias("btc_dominance_pct"),
+        round2("eth_dominance").alias("eth_dominance_pct"),
+        utc_wall_time("_max_extracted_at").alias("market_data_updated"))
 
 
 def market_headline(spark: SparkSession, data_dir: str) -> DataFrame:

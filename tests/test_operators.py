@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coinlens.operators.asof import asof_join
-from coinlens.operators.quantiles import exact_percentile, exact_percentile_by
+from coinlens.operators.quantiles import agg_with_percentile
 from coinlens.operators.sequence import with_previous
 from coinlens.operators.snapshot import last_by
 from coinlens.operators.topk import global_row_number, top_performers, top_performers_by_group
@@ -75,18 +76,17 @@ def test_top_k_branches_equal_window_form(spark):
     assert _rows(branches) == _rows(windowed)
 
 
-def test_exact_percentile_equals_spark_percentile(spark):
+def test_percentile_beside_aggregates_equals_spark_percentile(spark):
     rnd = random.Random(8)
-    rows = [(rnd.randrange(4), rnd.choice([None, round(rnd.gauss(0, 3), rnd.choice([0, 1, 4]))]))
-            for _ in range(6000)] + [(7, 1.0), (7, 2.0), (7, 4.0), (7, 10.0), (8, None)]
-    df = spark.createDataFrame(rows, "g int, v double")
-    for q, acc in ((0.5, 100_000), (0.25, 50), (0.95, 100)):
-        got = {r["g"]: r["percentile"] for r in exact_percentile_by(df, "v", ["g"], q, acc).collect()}
-        want = {r["g"]: r["p"] for r in df.groupBy("g").agg(F.percentile("v", q).alias("p"))
-                .where("p IS NOT NULL").collect()}
-        assert set(got) == set(want)
-        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
-    assert exact_percentile(df.where("g = 7"), "v").first()["percentile"] == 3.0
+    drawn = [rnd.choice([None, round(rnd.gauss(0, 3), rnd.choice([0, 1, 4]))]) for _ in range(6000)]
+    mostly_equal = [2.5] * 5000 + drawn[:1000]
+    for values in (drawn, mostly_equal, [1.0, 2.0, 4.0, 10.0], [7.0], [None], []):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        for q, accuracy in ((0.5, 100_000), (0.25, 50), (0.95, 100)):
+            got = agg_with_percentile(df, [F.count(F.lit(1)).alias("n")], "v", q, accuracy).collect()
+            want = df.agg(F.percentile("v", q)).first()[0]
+            assert len(got) == 1 and got[0]["n"] == len(values)
+            assert got[0]["percentile"] == (want if want is None else pytest.approx(want, abs=1e-9))
 
 
 def test_global_row_number_equals_window(spark):
