@@ -2,22 +2,28 @@
 
 A suffix array over all words of a corpus would hold every word's place. Here only places
 chosen by content stay: the least hash (minimiser) among each stretch of neighbouring word
-groups. Equal passages choose equal places, and every passage of ``MIN_WORDS`` holds one that
-is followed by at least ``KEY_WORDS`` words of it. The places of all documents are sorted by
-what follows them; neighbours that begin alike are the same passage in two documents. Matches
-along one passage are joined, then extended word by word to the left and right.
-
-The sorted order is split into ranges at any place, also within one passage, so a passage in
-a third of all documents is spread over many tasks; each place is linked to one neighbour,
-never to all. Where a text repeats a few words over and over, only the first and the last place
-of that stretch stay, so such stretches are compared from their ends. Passages repeated only within one document don't count, nor do verbatim repeats
-of a row. Null texts have no words. Documents without shared passages give no rows.
+groups. Every window of ``MIN_WORDS`` words has one such place, which is followed by at least
+``KEY_WORDS`` words of it, so equal windows meet at equal keys.
+
+Around a place lies a block that holds all windows of that place. Documents with the same
+block are linked at once. Where a key is shared but a block is not, as at the ends of a passage
+or in a short common phrase, the windows themselves are compared, those of a block that many
+have only once or twice. So every shared window is found, whatever else its documents share
+with others. Windows that follow each other at the same distance are joined to passages.
+
+Where a text repeats a few words over and over, its places have equal blocks and stay as one
+run with a period. It is compared with the longest run of its kind and, if that is shorter,
+covered with it several times.
+
+Each place is linked to one other document, never to all. Passages repeated only within one
+document don't count, nor do verbatim repeats of a row. Null texts have no words. Documents
+without shared passages give no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,182 +51,168 @@ class _WordHashes(dict):
         return self[word]
 
 
-def _places(text: bytes, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chosen places, a hash of the ``KEY_WORDS`` from each, and one of twice as many (or of
-    all that are left)."""
-    words = blank_words(text)
-    n = len(words)
-    if n < MIN_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, n)
-    groups = each[:n - GROUP_WORDS + 1].copy()
-    for i in range(1, GROUP_WORDS):
-        groups = groups * _FACTOR + each[i:n - GROUP_WORDS + 1 + i]
-    groups ^= groups >> np.uint64(29)
-    groups *= _FACTOR
-    stretches = np.lib.stride_tricks.sliding_window_view(groups, STRETCH)
-    places = np.unique(stretches.argmin(1) + np.arange(len(stretches)))
-    chosen = groups[places]
-    inside = np.zeros(len(places), bool)
-    inside[1:-1] = (chosen[1:-1] == chosen[:-2]) & (chosen[1:-1] == chosen[2:])
-    places = places[~inside & (places + KEY_WORDS <= n)]
-    # Sums of hashes times powers give the hash of any stretch from two of them.
-    powers = np.cumprod(np.full(n, _FACTOR))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(each * powers)])
-    back = np.cumprod(np.full(n, _INVERSE))[places]
-    key = (sums[places + KEY_WORDS] - sums[places]) * back
-    longer = (sums[np.minimum(places + 2 * KEY_WORDS, n)] - sums[places]) * back
-    return places, key, longer
-
-
-def suffixes(column: str) -> Column:
-    """(place, key, longer) of the chosen places of each text."""
+class _Blocks(NamedTuple):
+    """Hashes of the words after each chosen place and of its block, and where the block lies.
+    Blocks of a repetitive run are one, with the run's period; others have period 0."""
+
+    key: np.ndarray
+    block: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    period: np.ndarray
+
+
+class _Text:
+    """Blocks and window hashes of a text of at least ``MIN_WORDS`` words."""
+
+    def __init__(self, words: list[bytes], hashes: _WordHashes) -> None:
+        n = len(words)
+        each = np.fromiter(map(hashes.__getitem__, words), np.uint64, n)
+        groups = each[:n - GROUP_WORDS + 1].copy()
+        for i in range(1, GROUP_WORDS):
+            groups = groups * _FACTOR + each[i:n - GROUP_WORDS + 1 + i]
+        groups ^= groups >> np.uint64(29)
+        groups *= _FACTOR
+        stretches = np.lib.stride_tricks.sliding_window_view(groups, STRETCH)[:n - MIN_WORDS + 1]
+        places, window, windows = np.unique(stretches.argmin(1) + np.arange(len(stretches)),
+                                            return_index=True, return_counts=True)
+        # Sums of hashes times powers give the hash of any stretch from two of them.
+        self._sums = np.concatenate([[np.uint64(0)], np.cumsum(each * np.cumprod(np.full(n, _FACTOR)))])
+        self._back = np.cumprod(np.full(n, _INVERSE))
+        start, end = np.maximum(places - STRETCH + 1, 0), np.minimum(places + MIN_WORDS, n)
+        block = self._hash(start, end) + (places - start).astype(np.uint64) * _FACTOR
+        first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+        last = np.append(first[1:], len(places)) - 1
+        self._window, self._windows = window[first], windows[first]
+        self.blocks = _Blocks(
+            self._hash(places, places + KEY_WORDS)[first], block[first], start[first],
+            end[last] - start[first],
+            np.where(last > first, places[np.minimum(first + 1, last)] - places[first], 0))
+
+    def _hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self._sums[end] - self._sums[start]) * self._back[start]
+
+    def windows(self, chosen: np.ndarray) -> _Blocks:
+        """The different windows of the chosen blocks; one of a run keeps what follows it there."""
+        _, _, start, length, period = (part[chosen] for part in self.blocks)
+        count = np.where(period > 0, period, self._windows[chosen])
+        owner = np.repeat(np.arange(len(count)), count)
+        nth = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        at = np.where(period > 0, start, self._window[chosen])[owner] + nth
+        return _Blocks(self.blocks.key[chosen][owner], self._hash(at, at + MIN_WORDS), at,
+                       np.where(period[owner] > 0, length[owner] - nth, MIN_WORDS), period[owner])
+
+
+_FIELDS = {"key": pa.int64(), "block": pa.int64(), "start": pa.int32(), "length": pa.int32(),
+           "period": pa.int32()}
+_STRUCT = "struct<key:bigint,block:bigint,start:int,length:int,period:int>"
+
+
+def _structs(found: list[_Blocks | None]) -> pa.Array:
+    """One list of structs for each text."""
+    ends = np.cumsum([0] + [len(blocks.key) if blocks else 0 for blocks in found])
+    parts = list(zip(*filter(None, found))) or [[np.empty(0, np.int64)]] * len(_FIELDS)
+    columns = [np.concatenate(part) for part in parts]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+        [pa.array(column.view(np.int64)).cast(kind) for column, kind in zip(columns, _FIELDS.values())],
+        list(_FIELDS)))
+
+
+def blocks(column: str) -> Column:
+    """The blocks of each text."""
 
     def choose(texts: pa.Array) -> pa.Array:
         hashes, found = _WordHashes(), []
         for portion in portions(texts):
-            found += [_places(text, hashes) for text in portion]
+            for text in portion:
+                words = blank_words(text)
+                found.append(_Text(words, hashes).blocks if len(words) >= MIN_WORDS else None)
             if len(hashes) > _KEPT_HASHES:
                 hashes.clear()
-        ends = np.cumsum([0] + [len(places) for places, _, _ in found])
-        place, key, longer = (np.concatenate(part) for part in zip(*found)) if found else (
-            np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-            [pa.array(place, pa.int32()), pa.array(key.view(np.int64)),
-             pa.array(longer.view(np.int64))], ["place", "key", "longer"]))
-
-    return F.arrow_udf(choose, "array<struct<place:int,key:bigint,longer:bigint>>")(utf8(column))
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each place (key, longer, doc, place) of a sorted range to the nearest one with its
-    key in another document: before it, or else after it. One that stays alike for longer goes
-    first.
-
-    Places of the first or last document in the range that find none may have one beyond the
-    range; they are returned without it.
-    """
-    held, done, first_range = np.empty((4, 0), np.int64), 0, True
-    for batch in chain(batches, [None]):
-        last = batch is None
-        rows = held if last else np.concatenate(
-            [held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
-        n = rows.shape[1]
-        if not n:
-            continue
-        key, longer, doc, place = rows
-        new = np.ones(n, bool)
-        new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
-        starts = np.append(np.flatnonzero(new), n)
-        run = np.cumsum(new) - 1
-        # A text that repeats itself has a run of places. The first of one document's run goes
-        # with the first of the other's and so on, so that matches keep their distance.
-        nth = np.arange(n) - starts[run]
-
-        def partner_in(other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """Partners in the runs ``other``, whether they have the key, and for longer."""
-            there = (other >= 0) & (other < len(starts) - 1)
-            other = np.where(there, other, 0)
-            at = np.minimum(starts[other] + nth, starts[other + 1] - 1)
-            linked = there & (key[at] == key)
-            return at, linked, linked & (longer[at] == longer)
-
-        before, linked_before, longer_before = partner_in(run - 1)
-        after, linked_after, longer_after = partner_in(run + 1)
-        partner = np.where(linked_before & (longer_before | ~longer_after), before,
-                           np.where(linked_after, after, -1))
-        # The last run may go on in the next batch, so the one before it waits as well.
-        upto = n if last else starts[max(0, len(starts) - 3)]
-        out = np.arange(done, upto)
-        at_edge = (first_range & (run[out] == 0)) | (last & (run[out] == len(starts) - 2))
-        out = out[(partner[out] >= 0) | at_edge]
-        if upto > done:
-            first_range = False
-        context = starts[max(0, len(starts) - 4)]
-        held, done = rows[:, context:], max(done, upto) - context
-        if len(out):
-            missing = partner[out] < 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key[out]), pa.array(doc[out]), pa.array(place[out]),
-                 pa.array(doc[partner[out]], mask=missing), pa.array(place[partner[out]], mask=missing)],
-                ["key", "doc", "place", "other", "other_place"])
-
-
-def _matches(sparse: DataFrame) -> DataFrame:
-    """(doc, place, other, other_place) for each place whose key another document has."""
-    order = ["key", "longer", "doc", "place"]
-    ranged = sparse.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-    linked = staged(ranged.withColumn("place", F.col("place").cast("long")).mapInArrow(
-        _neighbours, "key long, doc long, place long, other long, other_place long"), "repeat-links")
-    edges = linked.where("other is null").select("key", "doc", "place")
-    beyond = sparse.select(F.col("key").alias("_key"), F.col("doc").alias("other"),
-                           F.col("place").cast("long").alias("other_place"))
-    found = edges.join(beyond, (F.col("key") == F.col("_key")) & (F.col("doc") != F.col("other")))
-    found = found.groupBy("doc", "place").agg(F.min(F.struct("other", "other_place")).alias("m"))
-    return linked.where("other is not null").drop("key").union(found.select("doc", "place", "m.*"))
-
-
-def _stretches(matches: DataFrame) -> DataFrame:
-    """Matches that follow each other at the same distance in both documents, as one row
-    (doc, first, last, other, shift); last is exclusive."""
-    shifted = matches.withColumn("shift", F.col("other_place") - F.col("place"))
-    along = Window.partitionBy("doc", "other", "shift").orderBy("place")
-    begins = F.col("place") > F.lag("place").over(along) + KEY_WORDS
-    numbered = shifted.withColumn("begins", F.coalesce(begins, F.lit(False)).cast("int"))
-    numbered = numbered.withColumn("part", F.sum("begins").over(along))
-    return numbered.groupBy("doc", "other", "shift", "part").agg(
-        F.min("place").alias("first"), (F.max("place") + KEY_WORDS).alias("last")).drop("part")
+        return _structs(found)
+
+    return F.arrow_udf(choose, f"array<{_STRUCT}>")(utf8(column))
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words before (nearest first) and after each stretch asked for in a text."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of the blocks asked for, given as start and length, in each text."""
+    hashes = _WordHashes()
     for batch in batches:
-        for text, asked in zip(batch["text"], batch["asked"]):
-            words = blank_words(text.as_py())
-            rows = [{"id": a["id"], "side": a["side"],
-                     "before": words[max(0, a["first"] - MIN_WORDS):a["first"]][::-1],
-                     "after": words[a["last"]:a["last"] + MIN_WORDS]} for a in asked.as_py()]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("id", pa.int64()), ("side", pa.int32()), ("before", pa.list_(pa.binary())),
-                ("after", pa.list_(pa.binary()))]))
+        for doc, text, asked in zip(batch["doc"], batch["text"], batch["asked"]):
+            found = _Text(blank_words(text.as_py()), hashes)
+            wanted = asked.values.field("start").to_numpy().astype(np.int64) << 32
+            wanted |= asked.values.field("length").to_numpy()
+            own = found.blocks.start << 32 | found.blocks.length
+            rows = _structs([found.windows(np.flatnonzero(np.isin(own, wanted)))]).values
+            yield pa.RecordBatch.from_arrays([pa.repeat(doc, len(rows)), *rows.flatten()],
+                                             ["doc", *_FIELDS])
+            if len(hashes) > _KEPT_HASHES:
+                hashes.clear()
 
 
-def _alike(side: str) -> Column:
-    """How many words two lists have in common from their start on."""
-    same = F.transform(F.arrays_zip(F.col(f"a.{side}").alias("x"), F.col(f"b.{side}").alias("y")),
-                       lambda pair: F.coalesce(pair["x"] == pair["y"], F.lit(False)))
-    first = F.array_position(same, False)
-    return F.when(first > 0, first - 1).otherwise(F.size(same))
+def _classes(rows: DataFrame, job: str) -> DataFrame:
+    """Who has each block: the first and last document, and the one with the longest run."""
+    at = F.struct("doc", "start", "length")
+    return staged(rows.groupBy("key", "block").agg(
+        F.min(at).alias("low"), F.max(at).alias("high"),
+        F.max(F.struct("length", at.alias("at")))["at"].alias("longest")), job)
+
+
+def _matches(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """(doc, other, shift, start, end) for blocks that another document has too."""
+    other = (F.when(F.col("longest.doc") != F.col("doc"), F.col("longest"))
+             .when(F.col("high.doc") != F.col("doc"), F.col("high")).otherwise(F.col("low")))
+    linked = rows.join(classes.where("low.doc < high.doc"), ["key", "block"]).select(
+        "doc", "start", "length", F.greatest("period", F.lit(1)).alias("period"), other.alias("other"))
+    # A run longer than the other one is covered with it at multiples of the period.
+    step = F.expr("other.length div period * period").cast("int")
+    last = F.expr(f"(length - {MIN_WORDS}) div period * period").cast("int")
+    offsets = F.when(F.col("length") <= F.col("other.length"), F.array(F.lit(0))).otherwise(
+        F.array_union(F.sequence(F.lit(0), last, step), F.array(last)))
+    placed = linked.withColumn("offset", F.explode(offsets))
+    start = F.col("start") + F.col("offset")
+    return placed.select(
+        "doc", F.col("other.doc").alias("other"), (F.col("other.start") - start).alias("shift"),
+        start.alias("start"),
+        F.least(F.col("start") + F.col("length"), start + F.col("other.length")).alias("end"))
+
+
+def _joined(matches: DataFrame) -> DataFrame:
+    """Matches that overlap or touch at the same distance in both documents, as one."""
+    along = Window.partitionBy("doc", "other", "shift").orderBy("start", "end")
+    before = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > before, F.lit(False)).cast("int")
+    numbered = matches.withColumn("begins", begins).withColumn("part", F.sum("begins").over(along))
+    return numbered.groupBy("doc", "other", "shift", "part").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")).drop("part")
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end, other_doc_id, other_start) for passages of at least ``MIN_WORDS``
     white-space separated words that another document has too. Places count words from 0;
-    ends are exclusive.
-
-    Extension looks ``MIN_WORDS`` words to either side. What is shared beyond holds a chosen
-    place of its own, and so a row of its own.
-    """
+    ends are exclusive. Together the rows of a document cover all that it shares."""
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
-    sparse = staged(keyed.select("doc", F.explode(suffixes("text")).alias("s")).select("doc", "s.*"),
-                    "repeat-suffixes")
-    found = staged(_stretches(_matches(sparse)).withColumn("id", F.monotonically_increasing_id()),
-                   "repeat-stretches")
-    asked = found.select("doc", F.struct("id", F.lit(0).alias("side"), "first", "last").alias("a")).union(
-        found.select("other", F.struct("id", F.lit(1).alias("side"), F.col("first") + F.col("shift"),
-                                       F.col("last") + F.col("shift"))))
-    asked = asked.groupBy("doc").agg(F.collect_list("a").alias("asked"))
-    texts = keyed.select("doc", utf8("text").alias("text")).join(asked, "doc")
-    around = staged(texts.select("text", "asked").mapInArrow(
-        _surroundings, "id long, side int, before array<binary>, after array<binary>"),
-        "repeat-surroundings").distinct()
-    sides = around.groupBy("id").agg(
-        *[F.first(F.when(F.col("side") == i, F.struct("before", "after")), True).alias(name)
-          for i, name in enumerate("ab")])
-    spans = found.join(sides, "id").select(
-        "doc", "other", "shift", (F.col("first") - _alike("before")).alias("start"),
-        (F.col("last") + _alike("after")).alias("end"))
-    spans = spans.where(F.col("end") - F.col("start") >= MIN_WORDS).distinct()
+    every = staged(keyed.select("doc", F.explode(blocks("text")).alias("b")).select("doc", "b.*"),
+                   "repeat-blocks")
+    keys = staged(every.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+                  .where("low < high").select("key"), "repeat-keys")
+    rows = staged(every.join(keys, "key", "left_semi"), "repeat-candidates")
+    classes = _classes(rows, "repeat-classes")
+
+    # Only keys with a block that no other document has need a closer look.
+    alone = F.col("low.doc") == F.col("high.doc")
+    unsettled = staged(classes.where(alone).select("key").distinct(), "repeat-unsettled")
+    near = classes.join(unsettled, "key", "left_semi")
+    asked = rows.join(near.where(alone).select("key", "block"), ["key", "block"], "left_semi").select(
+        "doc", "start", "length").union(
+        near.where(~alone).select(F.explode(F.array("low", "high")).alias("at")).select("at.*"))
+    asked = asked.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("asked"))
+    windows = staged(keyed.select("doc", utf8("text").alias("text")).join(asked, "doc").mapInArrow(
+        _windows, "doc long, key long, block long, start int, length int, period int"),
+        "repeat-windows")
+
+    spans = _joined(_matches(rows, classes).union(
+        _matches(windows, _classes(windows, "repeat-window-classes"))))
     ids = keyed.select("doc", "doc_id").distinct()
     others = ids.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_doc_id"))
     return spans.join(ids, "doc").join(others, "other").select(

@@ -61,6 +61,28 @@ def test_one_passage_in_many_documents(spark):
     assert found.count() < 5 * 400
 
 
+def assert_equal_words(found, texts):
+    for row in found.collect():
+        own, other = texts[row["doc_id"]].split(), texts[row["other_doc_id"]].split()
+        length = row["end"] - row["start"]
+        assert own[row["start"]:row["end"]] == other[row["other_start"]:row["other_start"] + length]
+
+
+def test_repeated_lines_are_found_to_their_end(spark):
+    draw = random.Random(11)
+
+    def prose(n):
+        return [str(draw.randrange(10_000)) for _ in range(n)]
+
+    texts = []
+    for period in (1, 7, 10, 24, 40):
+        line = prose(period)
+        texts += [" ".join(prose(30) + (line * 300)[:n] + prose(30)) for n in (300, 300, 120, 55, 49)]
+    found = shared_passages(documents(spark, texts))
+    assert found_words(found) == plain_search(texts)
+    assert_equal_words(found, texts)
+
+
 def test_odd_rows(spark, tmp_path):
     found = document_repeats(spark, save(odd_documents(spark), tmp_path, "documents"))
     assert found_words(found) == {4: set(range(60_000)), 5: set(range(60_000))}
