@@ -83,6 +83,25 @@ def test_repeated_lines_are_found_to_their_end(spark):
     assert_equal_words(found, texts)
 
 
+def test_common_phrase_does_not_hide_a_longer_passage(spark):
+    draw = random.Random(12)
+
+    def prose(n):
+        return [str(draw.randrange(10_000)) for _ in range(n)]
+
+    phrase, texts = prose(40), []
+    for i in range(300):
+        if i % 30 == 0:
+            before, after = prose(i // 30 + 1), prose(10)
+        # Two documents in thirty share some words around the phrase as well.
+        around = (before, after) if i % 30 in (0, 17) else (prose(9), prose(9))
+        texts.append(" ".join(prose(20) + around[0] + phrase + around[1] + prose(20)))
+    found = shared_passages(documents(spark, texts))
+    assert len(plain_search(texts)) == 20
+    assert found_words(found) == plain_search(texts)
+    assert_equal_words(found, texts)
+
+
 def test_odd_rows(spark, tmp_path):
     found = document_repeats(spark, save(odd_documents(spark), tmp_path, "documents"))
     assert found_words(found) == {4: set(range(60_000)), 5: set(range(60_000))}
