@@ -78,7 +78,8 @@ def vectors(texts: list[bytes]) -> np.ndarray:
 def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages by name and their unit vectors, from rows (text, lang)."""
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    different = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = different.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages")
     if not sizes:

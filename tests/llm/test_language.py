@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from coinlens.llm import language as module
 from coinlens.llm.language import document_languages, language, learn, vectors
 from tests.llm.texts import SCHEMA, odd_documents, save
 
@@ -27,6 +28,16 @@ def test_vectors_depend_on_letters_and_their_order_only():
     assert np.allclose(one, same) and one @ turned < 0.5 and not none.any()
 
 
+def test_copies_do_not_crowd_out_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(module, "SAMPLE", 20)
+    draw = random.Random(8)
+    texts = [prose(draw, "aa") for _ in range(10)]
+    rows = [(text, "aa") for text in texts + texts[:1] * 5000]
+    names, profiles = learn(spark.createDataFrame(rows, "text string, lang string"))
+    every = vectors([text.encode() for text in texts]).sum(0)
+    assert names == ["aa"] and np.allclose(profiles[0], every / np.linalg.norm(every), atol=1e-5)
+
+
 def test_odd_rows(spark, tmp_path):
     found = document_languages(spark, save(odd_documents(spark), tmp_path, "documents"))
     rows = {r["doc_id"]: r for r in found.collect()}
