@@ -2,10 +2,9 @@
 
 A share of repeated words that is normal for song texts is alarming in news, so no fixed
 cutoff fits all sources. Each measure of a text is compared with a limit taken from the
-quantiles of its own language and source. Quantiles come from mergeable KLL sketches: one
-per language and source, merged into one per language and one overall for groups too small
-to judge by. A limit lies far outside the bulk of its group, so in a clean group nearly
-everything stays.
+quantiles of its own language and source, however few documents those have: other groups say
+nothing about what is normal in this one. Quantiles come from KLL sketches. A limit lies far
+outside the bulk of its group, so in a clean group nearly everything stays.
 
 Null and empty texts have no words and are rejected as too short. A null language or source
 forms a group of its own. Sketches of groups beyond a few thousand documents are estimates
@@ -27,8 +26,6 @@ from coinlens.llm.text import blank_words, utf8
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-# A group needs this many documents to set its own limits.
-MIN_GROUP = 200
 SKETCH_SIZE = 4096
 # Limits lie this many quartile distances above the upper quartile; the distance counts as
 # the slack at least, since most texts have no symbols or repeated lines at all.
@@ -85,34 +82,20 @@ def _shares() -> dict[str, Column]:
 
 def limits(measured: DataFrame) -> DataFrame:
     """The highest accepted value of each share, per language and source."""
-    names = list(SLACK)
     own = measured.where(F.col("n_words") >= MIN_WORDS).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.kll_sketch_agg_double(share, F.lit(SKETCH_SIZE)).alias(name)
           for name, share in _shares().items()])
     own = staged(own, "quality-sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in names]]
-    by_lang = own.groupBy("lang").agg(*merged)
-    overall = own.agg(*merged)
-
-    def packed(df: DataFrame, level: str) -> Column:
-        return F.struct("n", *names).alias(level)
-
-    levels = (own.select("lang", "source", packed(own, "own"))
-              .join(by_lang.select(F.col("lang").alias("_lang"), packed(by_lang, "by_lang")),
-                    F.col("lang").eqNullSafe(F.col("_lang")))
-              .crossJoin(F.broadcast(overall.select(packed(overall, "overall")))))
 
     def limit(name: str) -> Column:
-        sketch = (F.when(F.col("own.n") >= MIN_GROUP, F.col(f"own.{name}"))
-                  .when(F.col("by_lang.n") >= MIN_GROUP, F.col(f"by_lang.{name}"))
-                  .otherwise(F.col(f"overall.{name}")))
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
+        middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.5, 0.75))
+        # Of fewer than four texts the upper quartile is the highest: an odd one would pass itself.
+        upper = F.when(F.col("n") < 4, middle).otherwise(upper)
         return upper + REACH * F.greatest(upper - middle, F.lit(SLACK[name]))
 
     # As a written table its size is known, so Spark sends it to the texts if it is small.
-    return staged(levels.select("lang", "source", *[limit(name).alias(name) for name in names]),
+    return staged(own.select("lang", "source", *[limit(name).alias(name) for name in SLACK]),
                   "quality-limits")
 
 

@@ -48,7 +48,7 @@ def test_limits_follow_the_source(spark):
     assert [r["doc_id"] for r in judged.where("source = 'prose' and not kept").collect()] == [300]
 
 
-def test_small_groups_use_the_limits_of_their_language(spark):
+def test_odd_documents_of_small_groups_are_rejected(spark):
     draw = random.Random(3)
     rows = documents(spark, [prose(draw) for _ in range(300)]).union(
         documents(spark, [prose(draw), prose(draw).replace(" ", " # ")], source="small"))
@@ -56,6 +56,14 @@ def test_small_groups_use_the_limits_of_their_language(spark):
     assert [r["kept"] for r in judged.collect()] == [True, False]
 
 
+def test_rare_languages_are_judged_by_their_own_texts(spark):
+    draw = random.Random(4)
+    long_words = [" ".join("".join(draw.choices("abcdefgh", k=25)) for _ in range(80)) for _ in range(3)]
+    rows = documents(spark, [prose(draw) for _ in range(300)]).union(
+        documents(spark, long_words, lang="rare"))
+    assert judged_rows(rows).where("lang = 'rare' and kept").count() == 3
+
+
 def test_accepted_rows_keep_their_columns(spark):
     draw = random.Random(7)
     rows = documents(spark, [prose(draw), "too short"]).selectExpr("*", "7 as n_words", "1 as kept")
