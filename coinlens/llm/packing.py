@@ -18,6 +18,9 @@ Marks such as ``<|endoftext|>`` in a text give the id that the tokenizer has for
 from __future__ import annotations
 
 import os
+import re
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,25 +37,31 @@ from coinlens.llm.text import utf8
 LENGTH = 2048
 END = 1
 MOST_OPEN = 4096
-_MOST_KNOWN = 1 << 19  # words, and pieces of words, that a process remembers
+_MOST_KNOWN = 1_500_000  # words, and pieces of words, that a process remembers
 
 _SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 class _Pieces(dict):
     """The token ids, as bytes, of the pieces that a tokenizer divides words into."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.model = tokenizer.model
+        self.tokenize = tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _MOST_KNOWN:
             self.clear()
-        ids = [token.id for token in self.model.tokenize(piece)]
-        self[piece] = found = np.array(ids, "<u4").tobytes()
+        self[piece] = found = _as_bytes([token.id for token in self.tokenize(piece)])
         return found
 
 
@@ -68,17 +77,19 @@ class _Words(dict):
         self.normalize = self.tokenizer.normalizer.normalize_str
         self.divide = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.pieces = _Pieces(self.tokenizer)
-        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_mark = re.compile("|".join(map(re.escape, marks)) or "(?!)").search
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _MOST_KNOWN:
             self.clear()
         text = word.decode()
-        if any(mark in text for mark in self.marks):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            found = np.array(ids, "<u4").tobytes()
+        if self.has_mark(text):
+            found = _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         else:
-            found = b"".join([self.pieces[piece] for piece, _ in self.divide(self.normalize(text))])
+            divided = self.divide(self.normalize(text))
+            found = self.pieces[divided[0][0]] if len(divided) == 1 else b"".join(
+                [self.pieces[piece] for piece, _ in divided])
         self[word] = found
         return found
 
@@ -199,7 +210,7 @@ def packed(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    mark = np.array([end], "<u4").tobytes()
+    mark = _as_bytes([end])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(definition.value)
