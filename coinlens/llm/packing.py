@@ -23,6 +23,7 @@ import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,9 @@ class _Words(dict):
         self.divide = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.pieces = _Pieces(self.tokenizer)
         marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Most tokenizers leave small letters alone, which saves two steps for plain words.
+        self.keeps_letters = self.divide(self.normalize(ascii_lowercase)) == [
+            (ascii_lowercase, (0, len(ascii_lowercase)))]
         self.has_mark = re.compile("|".join(map(re.escape, marks)) or "(?!)").search
 
     def __missing__(self, word: bytes) -> bytes:
@@ -86,10 +90,10 @@ class _Words(dict):
         text = word.decode()
         if self.has_mark(text):
             found = _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif self.keeps_letters and word.isalpha() and word.islower():
+            found = self.pieces[text]
         else:
-            divided = self.divide(self.normalize(text))
-            found = self.pieces[divided[0][0]] if len(divided) == 1 else b"".join(
-                [self.pieces[piece] for piece, _ in divided])
+            found = b"".join([self.pieces[piece] for piece, _ in self.divide(self.normalize(text))])
         self[word] = found
         return found
 
