@@ -10,6 +10,8 @@ load rewrites it instead of duplicating it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -85,3 +87,32 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
+
+
+def listed(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none where there is no folder."""
+    fs, hpath, _ = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    fs, hpath, jvm = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole, in one step; fails if it is there already."""
+    fs, hpath, jvm = _fs(spark, path)
+    unfinished = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{uuid.uuid4().hex}")
+    stream = fs.create(unfinished)
+    stream.write(text.encode())
+    stream.close()
+    hadoop = jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    never_replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    context.rename(fs.makeQualified(unfinished), fs.makeQualified(hpath), never_replace)

@@ -16,7 +16,6 @@ from coinlens.functions import (
 )
 from coinlens.operators.quantiles import agg_with_percentile
 from coinlens.operators.topk import global_row_number, top_performers
-from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
 
 MAX_RANK = 250  # the feed's first page: coins ranked 1..250 by market cap
@@ -460,33 +459,9 @@ def view_frames(market: DataFrame, trending: DataFrame,
     }
 
 
-def publish(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    """Replace the catalog view of each name, with its description as the view's comment.
-
-    What a view shows is written to the shared folder first, and the view then reads it in the
-    promised order. Other sessions can query the views, and with a lasting catalog so can later
-    jobs. Returns view_name, description and column_count.
-    """
-    folder = new_workspace(spark, "views")
-    rows = []
-    for name, df in frames.items():
-        (df.withColumn("_row", F.monotonically_increasing_id())
-         .write.parquet(f"{folder}/{name}"))
-        spark.catalog.dropTempView(name)  # it would hide the catalog view in this session
-        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{VIEW_DESCRIPTIONS[name]}' AS "
-                  f"SELECT {', '.join(df.columns)} FROM parquet.`{folder}/{name}` ORDER BY _row")
-        rows.append((name, VIEW_DESCRIPTIONS[name], len(df.columns)))
-    return spark.createDataFrame(rows, "view_name string, description string, "
-                                       "column_count bigint")
-
-
 def stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(market_data, trending_coins, global_stats) as held in a data folder's tables."""
     market = read_table(spark, data_dir, "market_current")
     trending = current_trending(read_table(spark, data_dir, "trending_batches"))
     global_stats = read_table(spark, data_dir, "global_batches").dropDuplicates()
     return market, trending, global_stats
-
-
-def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish(spark, view_frames(*stored_tables(spark, data_dir)))

@@ -70,7 +70,7 @@ def start_refresh_stream(spark: SparkSession, payload_folder: str, market: DataF
                          max_files_per_trigger: int | None = None):
     """Start (or resume, from the same ``work`` folder) the refresh stream."""
     dataset = MarketDataset(spark, f"{work}/dataset")
-    if dataset.market_raw() is None:
+    if dataset.manifest() is None:
         dataset.initialise(market)
     source = table_stream(spark, payload_folder, "api_payloads", max_files_per_trigger)
     writer = source.writeStream.foreachBatch(refresh_batch(dataset, work))
