@@ -186,9 +186,11 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 def clean(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any passage of an item."""
     found = contamination(docs, items).where("n_hit > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    # Packed, the columns of the documents cannot clash with those found.
+    return docs.select(F.struct("*").alias("row")).join(
+        found, F.col("row.doc_id").eqNullSafe(F.col("id"))
+        & (F.xxhash64("row.text") == F.col("hash")), "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

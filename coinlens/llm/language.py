@@ -47,7 +47,8 @@ class _Letters(dict):
 def _runs(text: bytes) -> np.ndarray:
     """Every three neighbouring letters as one number; words are set off by single blanks."""
     plain = _NOT_LETTERS.sub(" ", text.decode("utf-8", "replace").lower()).strip()
-    if not plain:
+    # Signs such as ½ count as parts of words, but are no letters.
+    if not any(map(str.isalpha, plain)):
         return np.empty(0, np.int64)
     codes = np.frombuffer(f" {plain} ".encode("utf-32-le"), np.uint32).astype(np.int64)
     return codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]

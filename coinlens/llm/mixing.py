@@ -8,7 +8,8 @@ once more with the remaining fraction as its chance, drawn from a hash of the do
 every run draws alike.
 
 A null source is a source of its own, the last. Null texts have no words; they are taken
-like the other documents of their source and add nothing. Repeated rows draw alike.
+like the other documents of their source and add nothing. Repeated rows are numbered, and each
+draws by itself.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinlens.llm.running import running_totals
 from coinlens.llm.staging import staged, table
 from coinlens.operators.topk import global_row_number
 
@@ -67,6 +69,20 @@ def _with_copies(rows: DataFrame, planned: DataFrame, seed: Column) -> DataFrame
                     copies.alias("copies")))
 
 
+def _repeats(sized: DataFrame) -> DataFrame:
+    """The seeds that several rows share. As a written table its size is known, so Spark sends
+    it to the documents if it is small."""
+    return staged(sized.groupBy("seed").count().where("count > 1").select("seed"), "mixing-repeats")
+
+
+def _own_seeds(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``rows`` with a seed of its own for each of several equal rows."""
+    again = running_totals(rows.join(repeats, "seed", "left_semi"), "seed", ["source"],
+                           place=F.lit(1))
+    again = again.withColumn("seed", F.xxhash64("seed", "place")).drop("place")
+    return rows.join(repeats, "seed", "left_anti").unionByName(again)
+
+
 def _sizes(docs: DataFrame) -> DataFrame:
     return staged(docs.select("doc_id", "source", word_count("text").alias("size"),
                               F.xxhash64("doc_id", "text").alias("seed")), "mixing-sizes")
@@ -79,14 +95,17 @@ def _plan(sized: DataFrame) -> DataFrame:
 def draws(docs: DataFrame) -> DataFrame:
     """doc_id, size, source_size, target and copies, the times the document is taken."""
     sized = _sizes(docs)
-    return _with_copies(sized, _plan(sized), F.col("seed")).drop("source", "seed")
+    return _with_copies(_own_seeds(sized, _repeats(sized)), _plan(sized), F.col("seed")).drop(
+        "source", "seed")
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """The documents of the mix: each row as often as it is taken."""
     row = docs.select(F.struct("*").alias("row"), "source",
                       F.xxhash64("doc_id", "text").alias("seed"))
-    taken = _with_copies(row, _plan(_sizes(docs)), F.col("seed")).where("copies > 0")
+    sized = _sizes(docs)
+    row = _own_seeds(row, _repeats(sized))
+    taken = _with_copies(row, _plan(sized), F.col("seed")).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 

@@ -7,8 +7,8 @@ all values one bit away. Matches count once their complete distance is verified.
 fingerprints are one entry, so a thousand copies cost a thousand rows in one partial
 aggregation and no pairs.
 
-Null texts and texts without words have the fingerprint zero and link like any other. A row
-without an id takes the class of its fingerprint. Repeated ids link their fingerprints.
+Null texts and texts without words have the fingerprint zero and link like any other, as do rows
+without an id. A class has the smallest id that any of its rows has, and null if none has one.
 """
 
 from __future__ import annotations
@@ -92,30 +92,33 @@ def links(entries: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fingerprint (signed) and component_id, the smallest doc_id reachable over links
-    of at most ``max_bits`` bits; and text_hash, which tells rows of one id apart."""
+    of at most ``max_bits`` bits; text_hash, which tells rows of one id apart; and class, which
+    names the documents linked also where none of them has an id."""
     prints = staged(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                                 fingerprint("text", width).alias("fp")), "simhash")
     entries = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "simhash-entries")
-    classes = components(links(entries.where("id is not null"), max_bits))
-    entries = entries.join(classes, "id", "left").select(
-        F.col("fp"), F.coalesce("component", "id").alias("component_id"))
-    return (prints.join(entries, "fp")
-            .select("doc_id", F.col("fp").alias("fingerprint"), "component_id", "text_hash"))
+    classes = components(links(entries.select(F.col("fp").alias("id"), "fp"), max_bits))
+    classes = entries.join(classes.withColumnRenamed("id", "fp"), "fp", "left").select(
+        "fp", "id", F.coalesce("component", "fp").alias("class"))
+    least = classes.groupBy("class").agg(F.min("id").alias("component_id"))
+    return (prints.join(classes.join(least, "class").drop("id"), "fp")
+            .select("doc_id", F.col("fp").alias("fingerprint"), "component_id", "text_hash", "class"))
 
 
 def one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each class: that of the smallest doc_id, or any where no row has an id."""
     found = staged(near_duplicates(docs, width, max_bits), "simhash-classes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
-    chosen = found.groupBy(F.coalesce("component_id", "fingerprint"), F.isnull("component_id")).agg(
-        first.alias("first"), F.count(F.lit(1)).alias("n"))
-    chosen = chosen.select("first.doc_id", "first.text_hash")
+    chosen = found.groupBy("class").agg(first.alias("first")).select(
+        "first.doc_id", "first.text_hash")
     several = found.groupBy("doc_id", "text_hash").count().where("count > 1").drop("count")
 
     def rows(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        keys = keys.toDF("_id", "_hash")
-        return df.join(keys, df["doc_id"].eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(df["text"]) == F.col("_hash")), how)
+        # Packed, the columns of the documents cannot clash with those of the keys.
+        packed = df.select(F.struct("*").alias("row"))
+        keys = keys.toDF("id", "hash")
+        return packed.join(keys, F.col("row.doc_id").eqNullSafe(F.col("id"))
+                           & (F.xxhash64("row.text") == F.col("hash")), how).select("row.*")
 
     # Whole rows are compared only where id and text occur more than once.
     rejected = found.select("doc_id", "text_hash").distinct().subtract(chosen)

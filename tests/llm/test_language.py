@@ -23,6 +23,14 @@ def test_held_out_texts_are_recognised(spark, tmp_path):
     assert len(held_out) > 20 and right >= 0.95 * len(held_out)
 
 
+def test_signs_that_are_no_letters_tell_nothing():
+    assert not vectors(["½ ² ①".encode(), b"", b"3.5"]).any()
+
+
+def test_no_rows(spark, tmp_path):
+    assert document_languages(spark, save(odd_documents(spark).limit(0), tmp_path, "documents")).count() == 0
+
+
 def test_vectors_depend_on_letters_and_their_order_only():
     one, same, turned, none = vectors([b"Abc, abc!", b"ABC   abc", b"cba cba", b"12 -"])
     assert np.allclose(one, same) and one @ turned < 0.5 and not none.any()

@@ -1,6 +1,6 @@
 import pytest
 
-from coinlens.llm.mixing import document_mix, mix, targets
+from coinlens.llm.mixing import document_mix, draws, mix, targets
 from tests.llm.texts import documents, odd_documents, save
 
 
@@ -49,6 +49,14 @@ def test_mix_repeats_rows_and_keeps_their_columns(spark):
     assert found.where("source = 'small'").count() == 15
 
 
+def test_repeated_rows_draw_by_themselves(spark):
+    same = documents(spark, ["one two three four"]).selectExpr("*", "explode(sequence(1, 1000)) as n").drop("n")
+    docs = same.union(documents(spark, ["x " * 4000], source="zoo"))
+    found = draws(docs).where("size = 4")
+    assert found.selectExpr("sum(size * copies) / max(target)").first()[0] == pytest.approx(1, rel=0.1)
+    assert mix(docs).where("source = 'web'").count() == found.selectExpr("sum(copies)").first()[0]
+
+
 def test_odd_rows(spark, tmp_path):
     docs = odd_documents(spark)
     assert document_mix(spark, save(docs, tmp_path, "documents")).count() == 13

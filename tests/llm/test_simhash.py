@@ -2,7 +2,9 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from coinlens.llm import simhash
 from coinlens.llm.components import components
 from coinlens.llm.simhash import document_near_duplicates, fingerprint, links, near_duplicates, one_of_each
 from tests.llm.texts import documents, odd_documents, save
@@ -74,6 +76,24 @@ def test_classes_match_a_plain_search(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == plain_classes(prints, 3)
 
 
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    # Made-up fingerprints: 5 and 9 are linked only by way of a row without an id.
+    rows = [(5, 0b0), (None, 0b111), (9, 0b111111), (9, 0b111111), (None, 1 << 40 | 1 << 50),
+            (None, 1 << 40), (3, -1)]
+    monkeypatch.setattr(simhash, "fingerprint", lambda column, width: F.col(column).cast("long"))
+    docs = spark.createDataFrame([(i, str(fp)) for i, fp in rows], "doc_id long, text string")
+    found = near_duplicates(docs)
+    assert {(r["fingerprint"], r["component_id"]) for r in found.collect()} == {
+        (0, 5), (0b111, 5), (0b111111, 5), (1 << 40 | 1 << 50, 5), (1 << 40, 5), (-1, 3)}
+    assert sorted(r["doc_id"] for r in one_of_each(docs).collect()) == [3, 5]
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", 1, 2, 3), (2, "a b c", 1, 2, 3)],
+                                 "doc_id long, text string, _id int, hash int, row int")
+    assert one_of_each(docs).collect() == docs.limit(1).collect()
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = odd_documents(spark)
     kept = one_of_each(docs)
