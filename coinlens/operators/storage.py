@@ -10,6 +10,7 @@ load rewrites it instead of duplicating it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,3 +117,22 @@ def create_file(spark: SparkSession, path: str, text: str) -> None:
         fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     never_replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
     context.rename(fs.makeQualified(unfinished), fs.makeQualified(hpath), never_replace)
+
+
+def _table_name(path: str) -> str:
+    return f"files_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
+
+
+def file_table(spark: SparkSession, path: str, columns: str) -> str:
+    """The name of a catalog table over the Parquet files of a folder.
+
+    Queries over it need not open the files to learn their columns, which takes a job each time.
+    """
+    name = _table_name(path)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
+    return name
+
+
+def forget_files(spark: SparkSession, path: str) -> None:
+    """Drop the catalog table over a folder; its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {_table_name(path)}")
