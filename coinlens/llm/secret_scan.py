@@ -36,7 +36,7 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{32,}"),
     Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*"),
     Rule("github", 1, r"gh[opsur]_[A-Za-z0-9]{36,}"),
-    Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("web_token", 2, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+"),
 )
 LEDGER = "blob string, rule string, spans array<struct<start:int,end:int>>"
 
@@ -114,16 +114,20 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
 
 
 def known_findings(spark: SparkSession, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """(blob, found) for every content with a secret: its spans (start, place, kind, end), by
-    start and then by place, the rule's place in ``rules``. Starts and ends count code points
-    from 0; ends are exclusive."""
+    """(blob, found) for every content with a secret: its spans (start, place, kind, end, covered),
+    by start and then by place, the rule's place in ``rules``. Starts and ends count code points
+    from 0; ends are exclusive. Earlier spans reach up to ``covered``."""
     order = F.create_map(*[F.lit(x) for i, rule in enumerate(rules) for x in (_versioned(rule), i)])
     entries = _read_ledger(spark, ledger).where(
         F.col("rule").isin([_versioned(rule) for rule in rules]) & (F.size("spans") > 0))
-    spans = entries.select("blob", "rule", F.explode("spans").alias("s")).distinct()
+    spans = entries.select("blob", "rule", F.explode("spans").alias("s")).distinct().select(
+        "blob", "s.start", order[F.col("rule")].alias("place"),
+        F.substring_index("rule", "@", 1).alias("kind"), "s.end")
+    before = Window.partitionBy("blob").orderBy("start", "place").rowsBetween(
+        Window.unboundedPreceding, -1)
+    spans = spans.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
     return spans.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(
-        "s.start", order[F.col("rule")].alias("place"), F.substring_index("rule", "@", 1)
-        .alias("kind"), "s.end"))).alias("found"))
+        "start", "place", "kind", "end", "covered"))).alias("found"))
 
 
 def findings(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -136,20 +140,24 @@ def findings(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
 
 
 def redact(column: str, found: str, mask: str = "[secret]") -> Column:
-    """The text with every stretch covered by spans of ``found`` replaced by ``mask``."""
-    text = F.col(column)
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = span["start"] - done["at"]
-        piece = F.concat(F.substring(text, done["at"] + 1, gap), F.lit(mask))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(gap >= 0, F.concat(done["parts"], F.array(piece)))
-                        .otherwise(done["parts"]).alias("parts"))
-
-    return F.aggregate(F.col(found), first, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""),
-        F.substring(text, done["at"] + 1, F.length(text) - done["at"])))
+    """The text with every stretch covered by spans of ``found`` replaced by ``mask``.
+
+    The text is cut in UTF-32, where each character takes four bytes, so that no piece has to
+    be looked for from the start of the text.
+    """
+    def masked(wide: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(wide, start * 4 + 1, (end - start) * 4), "UTF-32")
+
+        apart = F.filter(found, lambda span: span["start"] >= span["covered"])
+        pieces = F.transform(apart, lambda span: cut(span["covered"], span["start"]))
+        end = F.coalesce(F.array_max(F.transform(found, lambda span: span["end"])), F.lit(0))
+        rest = cut(end, (F.length(wide) / 4).cast("int"))
+        return F.array_join(F.concat(pieces, F.array(rest)), mask)
+
+    # A lambda's argument is computed once, not anew for each span.
+    return F.when(F.col(column).isNotNull(), F.get(
+        F.transform(F.array(F.encode(F.col(column), "UTF-32")), masked), 0))
 
 
 def without_secrets(docs: DataFrame, ledger: str) -> DataFrame:
