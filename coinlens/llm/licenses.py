@@ -3,7 +3,8 @@
 One Aho-Corasick automaton looks for all notice phrases and for the identifier tag in a
 single pass over a text's words. Where it meets the tag, the licence expression behind it
 is evaluated with a shunting-yard parser, so ``MIT OR (GPL-2.0-only AND BSD-3-Clause)``
-yields the licences it names and whether permissive terms can be chosen.
+yields the licences it names and whether permissive terms can be chosen. Only identifiers of
+known licences and ``LicenseRef-`` names count; other words behind a tag end the expression.
 
 Null and empty texts have no words and no licences. Repeated rows each get the same result.
 """
@@ -43,8 +44,15 @@ NOTICES = {
 TAG = "spdx license identifier"
 # Licence families of identifiers, by prefix, and those without copyleft.
 FAMILIES = ("apache", "mit", "bsd", "isc", "lgpl", "agpl", "gpl", "mpl", "epl", "cc-by", "cc0",
-            "unlicense")
-PERMISSIVE = {"apache", "mit", "bsd", "isc", "cc0", "unlicense", "cc-by"}
+            "unlicense", "0bsd", "afl", "artistic", "bsl", "cddl", "cecill", "ecl", "eupl", "gfdl",
+            "ms-pl", "ms-rl", "ncsa", "odbl", "odc-by", "ofl", "openssl", "osl", "postgresql", "psf",
+            "python", "ruby", "sspl", "upl", "vim", "w3c", "wtfpl", "zlib", "zpl")
+OWN = "licenseref-"
+PERMISSIVE = {"apache", "mit", "bsd", "isc", "cc0", "unlicense", "cc-by", "0bsd", "afl", "artistic",
+              "bsl", "ecl", "ncsa", "odc-by", "openssl", "postgresql", "psf", "python", "upl", "vim",
+              "w3c", "zlib", "zpl"}
+# What may follow ``with``: exceptions to a licence.
+EXCEPTION = re.compile(r".*-exception(-[\d.]+)?|linux-syscall-note|additionref-.+")
 
 _TAG_PLACE = re.compile(rb"spdx[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+license"
                         rb"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+identifier[ \t]*:?", re.I)
@@ -65,9 +73,14 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
-def _license(name: str) -> tuple[frozenset[str], bool]:
-    family = next((f for f in FAMILIES if name == f or name.startswith(f"{f}-")), name)
-    return frozenset([family]), family in PERMISSIVE and not name.startswith("cc-by-n")
+def _operand(name: str, exception: bool) -> tuple[frozenset[str], bool] | None:
+    """The licence or exception of that name; None if there is none."""
+    if exception:
+        return (frozenset(), True) if EXCEPTION.fullmatch(name) else None
+    if name.startswith(OWN):
+        return frozenset([name]), False
+    family = next((f for f in FAMILIES if name == f or name.startswith(f"{f}-")), None)
+    return family and (frozenset([family]), family in PERMISSIVE and not name.startswith("cc-by-n"))
 
 
 def evaluate(text: bytes, at: int = 0) -> tuple[frozenset[str], bool] | None:
@@ -96,8 +109,8 @@ def evaluate(text: bytes, at: int = 0) -> tuple[frozenset[str], bool] | None:
         token = match[1].decode().lower()
         if operand_next and token == "(":
             operators.append(token)
-        elif operand_next and token != ")" and token not in _PRECEDENCE:
-            values.append(_license(token.rstrip(".:")))
+        elif operand_next and (value := _operand(token.rstrip(".:+"), operators[-1:] == ["with"])):
+            values.append(value)
             operand_next = False
         elif not operand_next and token == ")" and "(" in operators:
             reduce(1)

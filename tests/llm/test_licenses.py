@@ -28,12 +28,15 @@ def plain_search(text):
     (b"Apache-2.0 text follows", {"apache"}, True),
     (b"Apache-2.0\nand GPL-3.0-only", {"apache"}, True),
     (b"CC-BY-NC-4.0", {"cc-by"}, False),
+    (b"MIT and more text", {"mit"}, True),
+    (b"GPL-2.0+ with pleasure", {"gpl"}, False),
+    (b"LicenseRef-Own-Terms OR Zlib", {"licenseref-own-terms", "zlib"}, True),
 ])
 def test_expressions(expression, names, permissive):
     assert evaluate(expression) == (names, permissive)
 
 
-@pytest.mark.parametrize("nothing", [b"", b"AND MIT", b")", b"(", b"*/"])
+@pytest.mark.parametrize("nothing", [b"", b"AND MIT", b")", b"(", b"*/", b"see file", b"(see MIT)", b"mitigation"])
 def test_no_expression(nothing):
     assert evaluate(nothing) is None
 
