@@ -4,7 +4,9 @@ Each page is one record in a gzip member of its own, as crawlers write them. Of
 equal content of some length, one record holds the content and the others refer to it. The
 reader checks lengths, checksums and digests. Where a check fails it searches for the next
 gzip member or version line that begins a valid record, reports the bytes in between as a
-gap, and goes on, so one bad spot costs one record and not the rest of the archive.
+gap, and goes on. A member may hold many records, up to the whole archive: the search then goes
+on in its unpacked content. Of a damaged member, those records count that their own digest
+confirms. What stands behind a break in the compressed stream can't be unpacked and is lost.
 
 A null page is an empty one. Repeated rows are repeated records. A page without an id is
 written like the others, but no record refers to it.
@@ -38,6 +40,7 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = b"\r\n\r\n"
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _SHARED_ZERO = "\x00"
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 
 def _sha1(data: bytes) -> str:
@@ -100,23 +103,46 @@ def write_archives(pages: DataFrame, path: str) -> None:
      .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))
 
 
-def _unpack(data: memoryview, at: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``at``."""
+def _digest(value: str) -> tuple[str, bytes]:
+    """Algorithm and value of a digest, written in base 32 or 16; no value if it is neither."""
+    name, _, code = value.partition(":")
+    name = name.lower().replace("-", "")
+    if name in _DIGESTS and len(code) == 2 * hashlib.new(name).digest_size:
+        read = bytes.fromhex
+    else:
+        read, code = base64.b32decode, code.rstrip("=") + "=" * (-len(code.rstrip("=")) % 8)
+    try:
+        return name, read(code)
+    except ValueError:
+        return name, b""
+
+
+def _unpack(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member at ``at``, and what is wrong with it. A member that
+    breaks off ends at the break; its content is what stands before."""
     reader, parts = zlib.decompressobj(wbits=31), []
     while not reader.eof:
         if at >= len(data):
-            raise ValueError("gzip member is cut off")
-        piece = data[at:at + 65536]
+            return b"".join(parts), at, "gzip member is cut off"
+        piece, before = data[at:at + 65536], reader.copy()
         try:
             parts.append(reader.decompress(piece))
         except zlib.error as error:
-            raise ValueError(f"gzip member is damaged ({error})") from error
+            # Byte by byte, all that can still be unpacked comes out.
+            for i in range(len(piece)):
+                try:
+                    parts.append(before.decompress(piece[i:i + 1]))
+                except zlib.error:
+                    break
+            # Only the length follows a wrong checksum.
+            end = min(at + i + 5, len(data)) if "data check" in str(error) else at + i
+            return b"".join(parts), end, f"gzip member is damaged ({error})"
         at += len(piece)
-    return b"".join(parts), at - len(reader.unused_data)
+    return b"".join(parts), at - len(reader.unused_data), None
 
 
-def _record(data: bytes, at: int) -> tuple[dict, int]:
-    """The record at ``at`` and its end."""
+def _record(data: bytes, at: int, confirmed: bool = False) -> tuple[dict, int]:
+    """The record at ``at`` and its end; if ``confirmed``, only one with a digest."""
     head_end = data.find(_END, at)
     if data[at:at + len(_VERSION)] != _VERSION or head_end < 0:
         raise ValueError("no record begins here")
@@ -129,36 +155,76 @@ def _record(data: bytes, at: int) -> tuple[dict, int]:
     block = data[start:end]
     if data[end:end + len(_END)] != _END:
         raise ValueError("record does not end where it should")
-    if fields.get("warc-block-digest", "").startswith("sha1:") and \
-            fields["warc-block-digest"] != _sha1(block):
+    name, digest = _digest(fields.get("warc-block-digest", ""))
+    known = name in _DIGESTS
+    if known and digest != hashlib.new(name, block).digest():
         raise ValueError("content differs from its digest")
+    if confirmed and not known:
+        raise ValueError("no digest confirms the record")
     payload = block.partition(_END)[2] if "http" in fields.get("content-type", "") else block
     revisit = fields.get("warc-type") == "revisit"
-    digest = fields.get("warc-payload-digest", "") if revisit else _sha1(payload)
     return {
         "record_id": fields.get("warc-record-id", "").strip("<>"),
         "record_type": fields.get("warc-type"), "url": fields.get("warc-target-uri"),
         "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
         "payload": None if revisit else payload, "payload_bytes": None if revisit else len(payload),
-        "payload_digest": base64.b32decode(digest.removeprefix("sha1:")).hex() if digest else None,
+        "payload_digest": (_digest(fields.get("warc-payload-digest", ""))[1].hex() or None) if revisit
+        else hashlib.sha1(payload).hexdigest(),
     }, end + len(_END)
 
 
+def _records(content: bytes, confirmed: bool) -> Iterator[tuple[int, int, str | None, dict]]:
+    """(start, end, error, record) for each record and each gap of unpacked content."""
+    at, gap, error = 0, None, None
+    while at < len(content):
+        try:
+            found, end = _record(content, at, confirmed)
+        except ValueError as problem:
+            if gap is None:
+                gap, error = at, str(problem)
+            place = content.find(_VERSION, at + 1)
+            at = len(content) if place < 0 else place
+            continue
+        if gap is not None:
+            yield gap, at, error, {}
+            gap = None
+        yield at, end, None, found
+        at = end
+    if gap is not None:
+        yield gap, at, error, {}
+
+
+def _member(data: memoryview, at: int) -> tuple[list[tuple[str | None, dict]], int]:
+    """(error, record) for the records and gaps of the gzip member at ``at``, and its end. A
+    member that breaks off ends with its last whole record."""
+    content, end, damage = _unpack(data, at)
+    found = list(_records(content, damage is not None))
+    last = max((stop for _, stop, error, _ in found if error is None), default=0)
+    if not last and (found or damage):
+        raise ValueError(damage or found[0][2])
+    if damage and "data check" not in damage:
+        found = [part for part in found if part[1] <= last]
+        reader = zlib.decompressobj(wbits=31)
+        reader.decompress(data[at:end], last)
+        end -= len(reader.unconsumed_tail)
+    return [(error and f"{error} (bytes {start} to {stop} of the member's content)", one)
+            for start, stop, error, one in found], end
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict]]:
-    """(start, end, error, record) for each record and each gap of an archive, in order."""
+    """(start, end, error, record) for each record and each gap of an archive, in order.
+
+    What lies in one gzip member has the place of the member.
+    """
     view, at, gap, error = memoryview(data), 0, None, None
     following: dict[bytes, int] = {}
     while at < len(data):
         try:
             if data[at:at + len(_MEMBER)] == _MEMBER:
-                content, end = _unpack(view, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    one, inner = _record(content, inner)
-                    found.append(one)
+                found, end = _member(view, at)
             else:
                 one, end = _record(data, at)
-                found = [one]
+                found = [(None, one)]
         except ValueError as problem:
             if gap is None:
                 gap, error = at, str(problem)
@@ -171,8 +237,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict]]:
         if gap is not None:
             yield gap, at, error, {}
             gap = None
-        for one in found:
-            yield at, end, None, one
+        for problem, one in found:
+            yield at, end, problem, one
         at = end
     if gap is not None:
         yield gap, at, error, {}

@@ -1,4 +1,7 @@
+import base64
 import hashlib
+import random
+import zlib
 
 import pytest
 
@@ -64,6 +67,43 @@ def test_records_around_damage_are_recovered(packed, damage):
     assert all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
 
 
+@pytest.mark.parametrize("damage", ["content", "checksum", "stream", "cut"])
+def test_records_of_one_member_are_recovered(damage):
+    """The archives are damaged on purpose."""
+    draw = random.Random(3)
+    records = [record(i, "http://a", draw.randbytes(3000).hex().encode(), None, DATE) for i in range(5)]
+    whole = b"".join(records)
+    middle = len(records[0]) * 2 + 1000
+    spoilt = whole[:middle] + bytes([whole[middle] ^ 0xFF]) + whole[middle + 1:]
+    packed = member(whole)
+    kept = {0, 1, 3, 4}
+    if damage == "content":
+        packed = member(spoilt)
+    elif damage == "checksum":
+        packed = member(spoilt)[:-8] + packed[-8:]
+    else:
+        # The stream breaks off at the header of a block.
+        packer = zlib.compressobj(wbits=31)
+        first = packer.compress(whole[:middle]) + packer.flush(zlib.Z_FULL_FLUSH)
+        rest = packer.compress(whole[middle:]) + packer.flush()
+        packed, kept = first + (b"\xff" + rest[1:] if damage == "stream" else b""), {0, 1}
+    found = list(salvage(packed + member(record(5, "http://a", b"next", None, DATE))))
+    read = {int(r["record_id"].removeprefix("urn:page:")) for _, _, error, r in found if not error}
+    assert read == kept | {5}
+    assert sum(1 for _, _, error, _ in found if error) == 1
+    assert all(a[1] == b[0] or a[:2] == b[:2] for a, b in zip(found, found[1:]))
+
+
+@pytest.mark.parametrize("code", [
+    hashlib.sha256(b"x").hexdigest(), base64.b32encode(hashlib.sha256(b"x").digest()).decode()])
+def test_other_digests_are_read(code):
+    revisit = record(1, "http://a", b"x", 2, DATE)
+    sha1 = base64.b32encode(hashlib.sha1(b"x").digest())
+    revisit = revisit.replace(b"Payload-Digest: sha1:" + sha1, f"Payload-Digest: sha256:{code}".encode())
+    (_, _, error, found), = salvage(revisit)
+    assert error is None and found["payload_digest"] == hashlib.sha256(b"x").hexdigest()
+
+
 def test_damage_is_logged_with_its_archive(spark, tmp_path):
     (tmp_path / "one.warc").write_bytes(b"not an archive")
     (tmp_path / "two.warc").write_bytes(b"".join(archive(False)))
