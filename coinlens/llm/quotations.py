@@ -2,9 +2,11 @@
 
 A message's lines have as many quote levels as ``>`` signs before them. Neighbouring lines of
 one level form a passage, which is hashed after putting case and white space aside. A quoted
-passage belongs to the first message of the conversation that said it unquoted, and a message
-replies to the one it quotes at the lowest level, the latest if there are several. Following
-replies back gives each message its thread. The result holds every message without its
+passage belongs to the first message of the conversation that said it unquoted. If nobody said
+all of it in one passage, as where a quotation was trimmed or is answered line by line, its
+single lines and sentences are looked up in the same way. A message replies to the one it
+quotes at the lowest level, the latest if there are several. Following replies back gives each
+message its thread. The result holds every message without its
 quotations, after the one it replies to.
 
 Null texts are empty. Repeated rows are one message. A message without a turn can't be placed
@@ -22,10 +24,12 @@ from pyspark.sql import functions as F
 from coinlens.llm.staging import staged
 
 _SIGNS = r"^(?:[ \t]*>)+"
+_SENTENCE_END = r"(?<=[.!?]) "
 
 
 def _passages() -> Column:
-    """(level, hash) of each run of neighbouring lines of one level; blank lines end a run."""
+    """(level, hash, pieces) of each run of neighbouring lines of one level; blank lines end a
+    run. pieces are the hashes of its lines and sentences."""
     def edge(i: Column, step: int) -> Column:
         here, there = F.get("lines", i), F.get("lines", i + step)
         outside = (i == 0) if step < 0 else (i == F.size("lines") - 1)
@@ -36,11 +40,19 @@ def _passages() -> Column:
     runs = F.arrays_zip(F.filter(places, lambda i: edge(i, -1)).alias("first"),
                         F.filter(places, lambda i: edge(i, 1)).alias("last"))
 
+    def plain(text: Column) -> Column:
+        return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
     def passage(run: Column) -> Column:
-        lines = F.slice("lines", run["first"] + 1, run["last"] - run["first"] + 1)
-        text = F.regexp_replace(F.lower(F.array_join(lines["body"], " ")), r"\s+", " ")
+        lines = F.slice("lines", run["first"] + 1, run["last"] - run["first"] + 1)["body"]
+        text = plain(F.array_join(lines, " "))
+        # A sentence may run over several lines, or a line without a full stop come before it.
+        parts = F.concat(F.transform(lines, plain), F.array(text))
+        sentences = F.flatten(F.transform(parts, lambda part: F.split(part, _SENTENCE_END)))
+        pieces = F.array_distinct(F.concat(parts, sentences))
         return F.struct(F.get("lines", run["first"])["level"].alias("level"),
-                        F.sha2(F.trim(text), 256).alias("hash"))
+                        F.sha2(text, 256).alias("hash"),
+                        F.transform(pieces, lambda piece: F.sha2(piece, 256)).alias("pieces"))
 
     return F.transform(runs, passage)
 
@@ -66,15 +78,22 @@ def parse(messages: DataFrame) -> DataFrame:
 def replies(parsed: DataFrame) -> DataFrame:
     """(id, parent) of each message that quotes an earlier one; parent is (turn, id)."""
     said = parsed.where("turn is not null").select(
-        "conv_id", "turn", "id", F.explode("passages").alias("passage")).select(
-        "conv_id", "turn", "id", "passage.*")
-    first = said.where("level = 0").groupBy("conv_id", "hash").agg(
+        "conv_id", "turn", "id", F.posexplode("passages").alias("place", "passage"))
+    # A passage as a whole, then its pieces.
+    hashes = F.concat(F.array("passage.hash"), F.col("passage.pieces"))
+    said = said.select("conv_id", "turn", "id", "place", "passage.level",
+                       F.posexplode(hashes).alias("piece", "hash"))
+    said = said.withColumn("whole", F.col("piece") == 0)
+    first = said.where("level = 0").groupBy("conv_id", "whole", "hash").agg(
         F.min(F.struct("turn", "id")).alias("original"))
-    first = first.select(F.col("conv_id").alias("_conv"), F.col("hash").alias("_hash"), "original")
+    first = first.toDF("_conv", "_whole", "_hash", "original")
     quoted = said.where("level > 0").join(
-        first, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("hash") == F.col("_hash")))
-    return quoted.where("original.turn < turn").groupBy("id").agg(
-        F.max(F.struct(-F.col("level"), F.col("original"))).getField("original").alias("parent"))
+        first, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("whole") == F.col("_whole"))
+        & (F.col("hash") == F.col("_hash")))
+    sources = quoted.where("original.turn < turn").groupBy("id", "place", "level").agg(
+        F.max(F.struct("whole", "original"))["original"].alias("original"))
+    return sources.groupBy("id").agg(
+        F.max(F.struct(-F.col("level"), F.col("original")))["original"].alias("parent"))
 
 
 def threads(links: DataFrame) -> DataFrame:

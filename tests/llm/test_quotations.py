@@ -1,3 +1,5 @@
+import random
+
 from coinlens.llm.quotations import conversations, threads
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -26,6 +28,26 @@ def test_replies_follow_their_quotations(spark):
     ]
 
 
+def test_trimmed_quotations_match_a_plain_search(spark):
+    """The mails are made up for the test."""
+    draw = random.Random(4)
+    own = [[f"Point {draw.randrange(10**6)} of {i}. So it is", f"and line {draw.randrange(10**6)} too."]
+           for i in range(40)]
+    rows, expected = [], {}
+    for i, lines in enumerate(own):
+        quoted = draw.sample(range(i), min(i, 2)) if i % 3 else []
+        # Single lines, a sentence, or answers between the lines of one message.
+        parts = [draw.choice([own[q][0], own[q][1].upper(), own[q][0].split(". ")[0] + "."])
+                 for q in quoted]
+        text = "\n".join([f"> {part}\nanswer {i} {n}" for n, part in enumerate(parts)] + lines)
+        rows.append((1, i, "a", text))
+        expected[i] = max((q for q in range(i) for part in parts
+                           if part.lower() in " ".join(own[q]).lower()), default=None)
+    found = conversations(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["turn"]: r["reply_to"] for r in found} == expected
+    assert sum(reply is not None for reply in expected.values()) > 20
+
+
 def test_long_threads(spark):
     rows = [(None, i, "a", f"> message {i - 1}\nmessage {i}") for i in range(70)]
     found = conversations(spark.createDataFrame(rows, SCHEMA)).collect()
