@@ -4,8 +4,8 @@ Parquet has no transactional upsert, and overwriting a path that the same plan r
 destroys it. Each write therefore goes to a new version folder, and a version counts
 only once Spark's commit has left its ``_SUCCESS`` marker, so readers never see a
 half-written table and the previous version stays readable until the next is done.
-Appends write one partition per load and overwrite only that partition, so replaying a
-load rewrites it instead of duplicating it.
+Partitioned tables overwrite only the partitions that a write holds rows for, so that
+repeating it duplicates nothing.
 """
 
 from __future__ import annotations

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlens.functions.time import ISO8601_PATTERN, hour_start, parse_iso8601
+from coinlens.operators.manifest import TableVersions
 from coinlens.operators.merge import merge_batches
 from coinlens.operators.snapshot import BATCH_ORDER
 from coinlens.operators.storage import (
-    latest_version, numbered, read_version, remove, version_path, versions, write_partitions,
-    write_version,
+    latest_version, numbered, read_version, remove, version_path, versions, write_version,
 )
 from coinlens.plans.global_stats import global_history
 from coinlens.plans.views import current_trending
@@ -24,6 +24,12 @@ from coinlens.schemas import BATCH_COLUMNS, GLOBAL_COLUMNS, STORED_COLUMNS, TREN
 from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
 
+# The table of a run history, its column with the append that brought a row, and how many states
+# of it stay readable.
+RUNS = "runs"
+DELIVERY = "_delivery"
+KEPT_APPENDS = 24
+
 DEFAULT_POINT_IN_TIME = dt.datetime(2024, 3, 4, 12, 0, 0)  # UTC
 
 
@@ -97,15 +103,32 @@ def replace_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_into_version(newest, table).select(*TRENDING_COLUMNS)
 
 
+def _run_history(spark: SparkSession, table_dir: str) -> TableVersions:
+    return TableVersions(spark, table_dir, {RUNS: "load_id"}, DELIVERY)
+
+
 def append_runs(rows: DataFrame, table_dir: str) -> None:
-    """Append one partition per load_id; a replayed load_id rewrites its partition."""
-    write_partitions(rows.select(*GLOBAL_COLUMNS), table_dir, ["load_id"])
+    """Append the rows of runs, one per load_id, to a history that stays in few files.
+
+    A run delivered again replaces its row, and rows that the history already holds add nothing.
+    Small appends are merged as they come in, so after any number of one-row appends the number
+    of files a reader opens grows only with its logarithm. Files that only older states need are
+    removed if this process wrote them; the last ``KEPT_APPENDS`` states stay for their readers.
+    """
+    history = _run_history(rows.sparkSession, table_dir)
+    before = history.manifest()
+    rows = rows.select(*GLOBAL_COLUMNS)
+    if before:
+        rows = rows.subtract(read_appended(rows.sparkSession, table_dir))
+    delivered = rows.withColumn(DELIVERY, F.lit(before["version"] + 1 if before else 0).cast("long"))
+    parts = history.upserted(RUNS, delivered, before)
+    if not before or parts != before["tables"][RUNS]:
+        history.commit(before, {RUNS: parts})
+        history.expire(KEPT_APPENDS)
 
 
 def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
-    df = spark.read.parquet(table_dir)
-    return df.select(*[F.col(c).cast("bigint") if c == "load_id" else F.col(c)
-                       for c in GLOBAL_COLUMNS])
+    return _run_history(spark, table_dir).read(RUNS).select(*GLOBAL_COLUMNS)
 
 
 def append_global(spark: SparkSession, data_dir: str) -> DataFrame:

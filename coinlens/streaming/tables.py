@@ -13,9 +13,9 @@ from coinlens.operators.storage import (
     exists, read_version, version_path, write_partitions, write_version,
 )
 from coinlens.plans.coins import ohlc
-from coinlens.plans.loads import read_appended
+from coinlens.plans.loads import append_runs, read_appended
 from coinlens.plans.views import current_trending
-from coinlens.schemas import GLOBAL_COLUMNS, STORED_COLUMNS, TRENDING_COLUMNS
+from coinlens.schemas import STORED_COLUMNS, TRENDING_COLUMNS
 from coinlens.session import new_workspace
 from coinlens.sources.tables import read_table
 from coinlens.streaming.source import run_to_end, table_stream
@@ -74,10 +74,9 @@ def stream_market_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- global append
 
 def global_append_batch(table_dir: str):
-    """foreachBatch handler: one partition per load_id, overwritten on replay."""
+    """foreachBatch handler: one row per load_id; a replayed batch adds nothing."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.dropDuplicates().select(*GLOBAL_COLUMNS), table_dir,
-                         ["load_id"])
+        append_runs(batch.dropDuplicates(), table_dir)
     return apply
 
 
