@@ -4,8 +4,8 @@ A sparse suffix array sorts the texts that begin at such places and compares nei
 share the most words behind a place, not before it, so where many documents have a common phrase,
 a passage that begins before the phrase can be missed. Here equal stretches around the places
 are grouped by hash instead. A place is the least hash (minimiser) among each stretch of
-neighbouring word groups. Every window of ``MIN_WORDS`` words has one such place, which is followed by at least
-``KEY_WORDS`` words of it, so equal windows meet at equal keys.
+neighbouring word groups. Every window of ``MIN_WORDS`` words has one such place, which is
+followed by at least ``KEY_WORDS`` words of it, so equal windows meet at equal keys.
 
 Around a place lies a block that holds all windows of that place. Documents with the same
 block are linked at once. Where a key is shared but a block is not, as at the ends of a passage
