@@ -52,7 +52,7 @@ def _passages() -> Column:
         pieces = F.array_distinct(F.concat(parts, sentences))
         return F.struct(F.get("lines", run["first"])["level"].alias("level"),
                         F.sha2(text, 256).alias("hash"),
-                        F.transform(pieces, lambda piece: F.sha2(piece, 256)).alias("pieces"))
+                        F.transform(pieces, lambda piece: F.xxhash64(piece)).alias("pieces"))
 
     return F.transform(runs, passage)
 
@@ -75,24 +75,30 @@ def parse(messages: DataFrame) -> DataFrame:
                        _passages().alias("passages"))
 
 
+def _first_said(quoted: DataFrame, own: DataFrame, key: str) -> DataFrame:
+    """``quoted`` with the first message of the conversation that said the same, if it is earlier."""
+    first = own.groupBy("conv_id", key).agg(F.min(F.struct("turn", "id"))).toDF("_conv", "_key", "_first")
+    found = quoted.join(first, F.col("conv_id").eqNullSafe(F.col("_conv"))
+                        & (F.col(key) == F.col("_key")), "left")
+    return found.select(*quoted.columns, F.when(
+        F.col("_first.turn") < F.col("turn"), F.col("_first")).alias("original"))
+
+
 def replies(parsed: DataFrame) -> DataFrame:
     """(id, parent) of each message that quotes an earlier one; parent is (turn, id)."""
     said = parsed.where("turn is not null").select(
-        "conv_id", "turn", "id", F.posexplode("passages").alias("place", "passage"))
-    # A passage as a whole, then its pieces.
-    hashes = F.concat(F.array("passage.hash"), F.col("passage.pieces"))
-    said = said.select("conv_id", "turn", "id", "place", "passage.level",
-                       F.posexplode(hashes).alias("piece", "hash"))
-    said = said.withColumn("whole", F.col("piece") == 0)
-    first = said.where("level = 0").groupBy("conv_id", "whole", "hash").agg(
-        F.min(F.struct("turn", "id")).alias("original"))
-    first = first.toDF("_conv", "_whole", "_hash", "original")
-    quoted = said.where("level > 0").join(
-        first, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("whole") == F.col("_whole"))
-        & (F.col("hash") == F.col("_hash")))
-    sources = quoted.where("original.turn < turn").groupBy("id", "place", "level").agg(
-        F.max(F.struct("whole", "original"))["original"].alias("original"))
-    return sources.groupBy("id").agg(
+        "conv_id", "turn", "id", F.explode("passages").alias("passage")).select(
+        "conv_id", "turn", "id", "passage.*")
+    own = said.where("level = 0")
+    whole = staged(_first_said(said.where("level > 0"), own, "hash"), "quotation-sources")
+    trimmed = whole.where("original is null").drop("original")
+    # Only conversations with such quotations have their messages taken to pieces.
+    asked = trimmed.select(F.col("conv_id").alias("_conv")).distinct()
+    own = own.join(asked, F.col("conv_id").eqNullSafe(F.col("_conv")), "left_semi")
+    parts = _first_said(*[rows.select("conv_id", "turn", "id", "level", F.explode("pieces").alias("piece"))
+                          for rows in (trimmed, own)], "piece")
+    sources = whole.select("id", "level", "original").union(parts.select("id", "level", "original"))
+    return sources.where("original is not null").groupBy("id").agg(
         F.max(F.struct(-F.col("level"), F.col("original")))["original"].alias("parent"))
 
 
