@@ -13,17 +13,21 @@ def _to_least(links: DataFrame, larger_only: bool) -> DataFrame:
 
     ``larger_only`` moves only neighbours above the node (the links of a node below all of
     them are left as they are); otherwise only neighbours below it, and the node itself.
+
+    Both steps are written, so each plan stays small however many moves there are. The join is
+    a merge join: the driver would have to hold what it broadcasts, which grows with the links.
     """
     both = links.union(links.select("b", "a")).toDF("node", "other")
     if not larger_only:
         both = both.where(F.col("other") < F.col("node"))
     least = both.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least"))
+    least = staged(least.select("node", F.least("node", "least").alias("least")),
+                   "components-least")
     moved = both.where(F.col("other") > F.col("node")) if larger_only else both
-    out = moved.join(least, "node").select("least", "other")
+    out = moved.join(least.hint("merge"), "node").select("least", "other")
     if not larger_only:
         out = out.union(least.select("least", "node"))
-    return out.where("least < other").toDF("a", "b").distinct()
+    return staged(out.where("least < other").toDF("a", "b").distinct(), "components")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -44,4 +48,4 @@ def components(links: DataFrame) -> DataFrame:
         if (now := tuple(found.first())) == state or not now[0]:
             return links.select(F.col("b").alias("id"), F.col("a").alias("component"))
         state = now
-        links = staged(_to_least(_to_least(links, True), False), "components")
+        links = _to_least(_to_least(links, True), False)

@@ -5,7 +5,8 @@ in at most one bit within at least one of r // 2 + 1 equal segments (two at leas
 is stored once under each of its segments and looked up under the segment's own value and
 all values one bit away. Matches count once their complete distance is verified. Equal
 fingerprints are one entry, so a thousand copies cost a thousand rows in one partial
-aggregation and no pairs.
+aggregation and no pairs. All joins are merge joins: every side grows with the documents, and
+the driver would have to hold whole what it broadcasts.
 
 Null texts and texts without words have the fingerprint zero and link like any other, as do rows
 without an id. A class has the smallest id that any of its rows has, and null if none has one.
@@ -84,8 +85,8 @@ def links(entries: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         F.explode(F.transform(F.element_at(flips, F.col("at.segment") + 1),
                               lambda flip: F.col("at.value").bitwiseXOR(flip))).alias("value"))
     near = F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp"))) <= max_bits
-    return (probes.join(stored.select(F.col("id").alias("b"), "fp", "at.segment", "at.value"),
-                        ["segment", "value"])
+    stored = stored.select(F.col("id").alias("b"), "fp", "at.segment", "at.value")
+    return (probes.join(stored.hint("merge"), ["segment", "value"])
             .where((F.col("fp_a") < F.col("fp")) & near).select("a", "b"))
 
 
@@ -98,10 +99,13 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS,
                                 fingerprint("text", width).alias("fp")), "simhash")
     entries = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "simhash-entries")
     classes = components(links(entries.select(F.col("fp").alias("id"), "fp"), max_bits))
-    classes = entries.join(classes.withColumnRenamed("id", "fp"), "fp", "left").select(
+    classes = classes.withColumnRenamed("id", "fp").hint("merge")
+    classes = entries.join(classes, "fp", "left").select(
         "fp", "id", F.coalesce("component", "fp").alias("class"))
     least = classes.groupBy("class").agg(F.min("id").alias("component_id"))
-    return (prints.join(classes.join(least, "class").drop("id"), "fp")
+    # Written, so that Spark can split the rows of a fingerprint that very many texts share.
+    classes = staged(classes.join(least.hint("merge"), "class").drop("id"), "simhash-components")
+    return (prints.join(classes.hint("merge"), "fp")
             .select("doc_id", F.col("fp").alias("fingerprint"), "component_id", "text_hash", "class"))
 
 

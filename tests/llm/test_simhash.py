@@ -4,9 +4,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from coinlens.llm import simhash
+from coinlens.llm import components as components_module, simhash
 from coinlens.llm.components import components
 from coinlens.llm.simhash import document_near_duplicates, fingerprint, links, near_duplicates, one_of_each
+from coinlens.llm.staging import staged
 from tests.llm.texts import documents, odd_documents, save
 
 
@@ -76,6 +77,26 @@ def test_classes_match_a_plain_search(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == plain_classes(prints, 3)
 
 
+def test_the_driver_holds_no_side_of_a_join(spark, monkeypatch):
+    plans = []
+
+    def planned(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, job)
+
+    for module in (simhash, components_module):
+        monkeypatch.setattr(module, "staged", planned)
+    # Made-up fingerprints in a chain, each one bit from the next.
+    monkeypatch.setattr(simhash, "fingerprint", lambda column, width: F.col(column).cast("long"))
+    docs = spark.range(40).select(F.col("id").alias("doc_id"),
+                                  F.expr("shiftleft(1L, int(id)) - 1").cast("string").alias("text"))
+    found = near_duplicates(docs, max_bits=1)
+    planned(found, "test-simhash")
+    assert {r["component_id"] for r in found.collect()} == {0}
+    assert len(plans) > 8 and not any("Broadcast" in plan for plan in plans)
+    assert max(plan.count("HashAggregate") for plan in plans) <= 8
+
+
 def test_rows_without_an_id_link_others(spark, monkeypatch):
     # Made-up fingerprints: 5 and 9 are linked only by way of a row without an id.
     rows = [(5, 0b0), (None, 0b111), (9, 0b111111), (9, 0b111111), (None, 1 << 40 | 1 << 50),
