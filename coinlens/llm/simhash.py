@@ -120,12 +120,15 @@ def one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX
     def rows(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         # Packed, the columns of the documents cannot clash with those of the keys.
         packed = df.select(F.struct("*").alias("row"))
-        keys = keys.toDF("id", "hash")
+        keys = keys.toDF("id", "hash").hint("merge")
         return packed.join(keys, F.col("row.doc_id").eqNullSafe(F.col("id"))
                            & (F.xxhash64("row.text") == F.col("hash")), how).select("row.*")
 
     # Whole rows are compared only where id and text occur more than once.
-    rejected = found.select("doc_id", "text_hash").distinct().subtract(chosen)
+    both = found.select("doc_id", "text_hash", F.lit(False).alias("chosen")).union(
+        chosen.withColumn("chosen", F.lit(True)))
+    rejected = both.groupBy("doc_id", "text_hash").agg(F.bool_or("chosen").alias("chosen")).where(
+        "not chosen").drop("chosen")
     kept = rows(docs, rejected, "left_anti")
     again = rows(kept, several, "left_semi").dropDuplicates(["doc_id", "text"])
     return rows(kept, several, "left_anti").unionByName(again)

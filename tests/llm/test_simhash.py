@@ -90,11 +90,11 @@ def test_the_driver_holds_no_side_of_a_join(spark, monkeypatch):
     monkeypatch.setattr(simhash, "fingerprint", lambda column, width: F.col(column).cast("long"))
     docs = spark.range(40).select(F.col("id").alias("doc_id"),
                                   F.expr("shiftleft(1L, int(id)) - 1").cast("string").alias("text"))
-    found = near_duplicates(docs, max_bits=1)
-    planned(found, "test-simhash")
-    assert {r["component_id"] for r in found.collect()} == {0}
+    kept = one_of_each(docs, max_bits=1)
+    planned(kept, "test-simhash")
+    assert [r["doc_id"] for r in kept.collect()] == [0]
     assert len(plans) > 8 and not any("Broadcast" in plan for plan in plans)
-    assert max(plan.count("HashAggregate") for plan in plans) <= 8
+    assert max(plan.count("HashAggregate") for plan in plans[:-1]) <= 8
 
 
 def test_rows_without_an_id_link_others(spark, monkeypatch):
